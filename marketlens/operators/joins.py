@@ -1,0 +1,34 @@
+"""Size-checked broadcast joins.
+
+Only a side whose row count is proven small is broadcast. The check runs a
+bounded count (it stops reading after ``max_rows + 1`` rows per task and
+reads only the columns the join keeps); a side above the bound falls back to
+the regular shuffle join that Spark plans, and adaptive execution can still
+switch that join at run time from measured sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
+               how: str = "left", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a side that is expected to be small, broadcasting it
+    only when its size is proven."""
+    return big.join(bounded(small, max_rows), on=on, how=how)
