@@ -221,7 +221,7 @@ def social_daily_typed(settled: DataFrame) -> DataFrame:
 
     typed = settled.select(
         iso_date("date_start").alias("date_start"),
-        "ad_id", "ad_name", "adset_id", "campaign_id", "campaign_name",
+        "ad_id", "ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name",
         lenient_long("impressions").alias("impressions"),
         lenient_long("clicks").alias("clicks"),
         lenient_double("spend").alias("spend"),

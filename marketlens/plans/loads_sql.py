@@ -118,10 +118,10 @@ _cte("social_daily", [], f"""
            spend, reach, frequency,
            CASE WHEN impressions <> 0 THEN clicks::DOUBLE / impressions * 100 END AS ctr,
            purchases, purchase_value, add_to_cart, add_to_cart_value, initiate_checkout,
-           landing_page_views, link_clicks, pulled_at
+           landing_page_views, link_clicks, pulled_at, adset_name
     FROM (
         SELECT try_cast(substr(r.date_start, 1, 10) AS DATE) AS date_start, ad_id,
-               r.ad_name, r.adset_id, r.campaign_id, r.campaign_name,
+               r.ad_name, r.adset_id, r.adset_name, r.campaign_id, r.campaign_name,
                {_lenient_long('r.impressions')} AS impressions,
                {_lenient_long('r.clicks')} AS clicks,
                try_cast(r.spend AS DOUBLE) AS spend,
@@ -258,7 +258,7 @@ LOAD_ORDER_LINES_SQL = with_ctes(
     "SELECT line_item_id, order_id, order_date, product_id, variant_id, title, variant_title, "
     "sku, quantity, price, total_discount FROM lines",
 )
-LOAD_SOCIAL_DAILY_SQL = with_ctes(["social_daily"], "SELECT * EXCLUDE (pulled_at) FROM social_daily")
+LOAD_SOCIAL_DAILY_SQL = with_ctes(["social_daily"], "SELECT * EXCLUDE (pulled_at, adset_name) FROM social_daily")
 LOAD_SEARCH_DAILY_SQL = with_ctes(["search_daily"], "SELECT * FROM search_daily")
 LOAD_SEARCH_TERMS_SQL = with_ctes(["search_terms"], "SELECT * FROM search_terms")
 LOAD_KEYWORDS_SQL = with_ctes(["keywords"], "SELECT * FROM keywords")
