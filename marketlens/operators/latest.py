@@ -21,11 +21,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    ``columns`` limits the carried columns (default: all but the keys).
-    Rows tied on the whole order tuple must be alike in the carried columns.
+    ``order`` items are column names or SQL expressions (or Columns);
+    ``columns`` limits the carried columns (default: all but the keys). Rows
+    tied on the whole order tuple must be alike in the carried columns.
     """
     carried = [c for c in (columns or df.columns) if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
-    picked = F.max_by(F.struct(*[F.col(c) for c in carried]), ordering).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, "_row.*")
+    if all(isinstance(o, str) for o in order):
+        value = ", ".join(f"`{c}`" for c in carried)
+        ordering = ", ".join(f"{o} AS _o{i}" for i, o in enumerate(order))
+        picked = F.expr(f"max_by(struct({value}), struct({ordering}))").alias("_row")
+    else:
+        order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+        ordering_col = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)])
+        picked = F.max_by(F.struct(*[F.col(c) for c in carried]), ordering_col).alias("_row")
+    return df.groupBy(*keys).agg(picked).selectExpr(*[f"`{k}`" for k in keys], "_row.*")

@@ -17,17 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import (
-    first_non_empty,
     iso_date,
-    lenient_double,
-    lenient_long,
     money,
     offset_timestamp,
     ratio,
     round_half_up,
     ymd,
 )
-from marketlens.functions.urls import site_name, utm_columns
+from marketlens.functions.urls import site_name, with_utm_columns
 from marketlens.operators.latest import latest_per_key
 from marketlens.sources.extracts import Extracts
 
@@ -51,16 +48,20 @@ _ORDER_RAW = [
 ]
 
 
+_LOCAL_TS = ("date_trunc('second', coalesce(try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ssXXX\"), "
+             "try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ssXX\")))")
+
+
 # Newest pull first, then the latest update; pulls tied on both prefer the row
 # whose money fields are filled in, so the pick never depends on file order.
-def order_pull_order() -> list[Column]:
+def order_pull_order() -> list[str]:
     return [
-        F.col("pulled_at"),
-        offset_timestamp("updated_at"),
-        *[F.coalesce(F.col(c), F.lit("")) for c in (
+        "pulled_at",
+        _LOCAL_TS.format(c="updated_at"),
+        *[f"coalesce({c}, '')" for c in (
             "financial_status", "total_price", "subtotal_price", "total_tax", "total_discounts",
+            "total_shipping_price_set.shop_money.amount",
         )],
-        F.coalesce(F.col("total_shipping_price_set.shop_money.amount"), F.lit("")),
     ]
 
 
@@ -74,25 +75,31 @@ def settled_order_rows(raw: DataFrame, with_lines: bool = False) -> DataFrame:
     return latest_per_key(raw, ["order_id"], order_pull_order(), carried)
 
 
+def _money_sql(c: str) -> str:
+    return f"coalesce(try_cast({c} AS DOUBLE), 0D)"
+
+
 def orders_table(settled: DataFrame) -> DataFrame:
     """Typed order rows with campaign tags from the landing URL."""
     extra = ["line_items"] if "line_items" in settled.columns else []
-    return settled.select(
+    typed = settled.selectExpr(
         "order_id",
-        iso_date("created_at").alias("order_date"),
-        offset_timestamp("created_at").alias("created_at_utc"),
+        "try_to_date(substring(created_at, 1, 10), 'yyyy-MM-dd') AS order_date",
+        f"{_LOCAL_TS.format(c='created_at')} AS created_at_utc",
         "financial_status",
-        money("total_price").alias("total_price"),
-        money("subtotal_price").alias("subtotal_price"),
-        money("total_tax").alias("total_tax"),
-        money("total_discounts").alias("total_discounts"),
-        money(F.col("total_shipping_price_set.shop_money.amount")).alias("total_shipping"),
-        F.col("customer.id").alias("customer_id"),
-        F.col("customer.email").alias("customer_email"),
+        f"{_money_sql('total_price')} AS total_price",
+        f"{_money_sql('subtotal_price')} AS subtotal_price",
+        f"{_money_sql('total_tax')} AS total_tax",
+        f"{_money_sql('total_discounts')} AS total_discounts",
+        f"{_money_sql('total_shipping_price_set.shop_money.amount')} AS total_shipping",
+        "customer.id AS customer_id",
+        "customer.email AS customer_email",
         "source_name",
-        *utm_columns("landing_site"),
+        "landing_site",
         *extra,
     )
+    tagged = with_utm_columns(typed, "landing_site")
+    return tagged.select(*ORDER_COLUMNS, *extra)
 
 
 def lines_of(orders: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -136,8 +143,8 @@ def event_tags(raw: DataFrame) -> list[Column]:
 
 
 def page_location(params: str = "event_params") -> Column:
-    found = F.filter(F.col(params), lambda p: p["key"] == "page_location")
-    return F.get(found, 0)["value"]["string_value"]
+    """String value of the first page_location parameter."""
+    return F.expr(f"get(filter({params}, p -> p.key = 'page_location'), 0).value.string_value")
 
 
 def days_since_filter(raw: DataFrame, since: dt.date) -> DataFrame:
@@ -190,21 +197,23 @@ LANDING_VIEW_ALIASES = ["landing_page_view"]
 LINK_CLICK_ALIASES = ["link_click"]
 
 
-def _entries_of(arr: Column, action_type: str) -> Column:
-    return F.filter(arr, lambda a: a["action_type"] == F.lit(action_type))
+def action_value_sql(actions: str, aliases: list[str]) -> str:
+    """SQL for the value text of the first alias present in the list; a type
+    repeated in one list counts its last entry."""
+    arms = " ".join(
+        f"WHEN exists({actions}, a -> a.action_type = '{alias}') "
+        f"THEN element_at(filter({actions}, a -> a.action_type = '{alias}'), -1).value"
+        for alias in aliases
+    )
+    return f"CASE {arms} END"
+
 
+def _count_sql(text: str) -> str:
+    return f"CAST(try_cast({text} AS DOUBLE) AS BIGINT)"
 
-def action_value(actions: str, aliases: list[str]) -> Column:
-    """Value text of the first alias present in the list; a type repeated in
-    one list counts its last entry."""
-    arr = F.col(actions)
-    expr = None
-    for alias in aliases:
-        entries = _entries_of(arr, alias)
-        value = F.try_element_at(entries, F.lit(-1))["value"]
-        present = F.size(entries) > 0
-        expr = F.when(present, value) if expr is None else expr.when(present, value)
-    return expr
+
+def _whole_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE '^\\\\s*[+-]?[0-9]+\\\\s*$' THEN try_cast(trim({c}) AS BIGINT) END"
 
 
 def social_daily_table(raw: DataFrame) -> DataFrame:
@@ -216,27 +225,29 @@ def social_daily_table(raw: DataFrame) -> DataFrame:
 
 
 def social_daily_typed(settled: DataFrame) -> DataFrame:
-    def count(c: Column) -> Column:
-        return lenient_double(c).cast("bigint")
-
-    typed = settled.select(
-        iso_date("date_start").alias("date_start"),
+    """Lenient casts and the action pivot, written as SQL expressions."""
+    acts, vals = "actions", "action_values"
+    exprs = [
+        "try_to_date(substring(date_start, 1, 10), 'yyyy-MM-dd') AS date_start",
         "ad_id", "ad_name", "adset_id", "adset_name", "campaign_id", "campaign_name",
-        lenient_long("impressions").alias("impressions"),
-        lenient_long("clicks").alias("clicks"),
-        lenient_double("spend").alias("spend"),
-        lenient_long("reach").alias("reach"),
-        lenient_double("frequency").alias("frequency"),
-        count(action_value("actions", PURCHASE_ALIASES)).alias("purchases"),
-        lenient_double(action_value("action_values", PURCHASE_ALIASES)).alias("purchase_value"),
-        count(action_value("actions", CART_ALIASES)).alias("add_to_cart"),
-        lenient_double(action_value("action_values", CART_ALIASES)).alias("add_to_cart_value"),
-        count(action_value("actions", CHECKOUT_ALIASES)).alias("initiate_checkout"),
-        count(action_value("actions", LANDING_VIEW_ALIASES)).alias("landing_page_views"),
-        count(action_value("actions", LINK_CLICK_ALIASES)).alias("link_clicks"),
-        *(["pulled_at"] if "pulled_at" in settled.columns else []),
-    )
-    return typed.withColumn("ctr", ratio("clicks", "impressions") * 100)
+        f"{_whole_sql('impressions')} AS impressions",
+        f"{_whole_sql('clicks')} AS clicks",
+        "try_cast(spend AS DOUBLE) AS spend",
+        f"{_whole_sql('reach')} AS reach",
+        "try_cast(frequency AS DOUBLE) AS frequency",
+        f"{_count_sql(action_value_sql(acts, PURCHASE_ALIASES))} AS purchases",
+        f"try_cast({action_value_sql(vals, PURCHASE_ALIASES)} AS DOUBLE) AS purchase_value",
+        f"{_count_sql(action_value_sql(acts, CART_ALIASES))} AS add_to_cart",
+        f"try_cast({action_value_sql(vals, CART_ALIASES)} AS DOUBLE) AS add_to_cart_value",
+        f"{_count_sql(action_value_sql(acts, CHECKOUT_ALIASES))} AS initiate_checkout",
+        f"{_count_sql(action_value_sql(acts, LANDING_VIEW_ALIASES))} AS landing_page_views",
+        f"{_count_sql(action_value_sql(acts, LINK_CLICK_ALIASES))} AS link_clicks",
+    ]
+    if "pulled_at" in settled.columns:
+        exprs.append("pulled_at")
+    typed = settled.selectExpr(*exprs)
+    return typed.selectExpr("*", "try_divide(CAST(clicks AS DOUBLE), CAST(impressions AS DOUBLE))"
+                                 " * 100 AS ctr")
 
 
 SOCIAL_DAILY_COLUMNS = [
@@ -260,25 +271,24 @@ def social_ads_table(raw: DataFrame) -> DataFrame:
 def creatives_table(creatives: DataFrame, ads: DataFrame) -> DataFrame:
     """Headline, body, image and call to action resolved from nested blocks,
     with the ad (greatest id) that uses the creative."""
-    oss = F.col("object_story_spec")
-    video, link, photo = oss["video_data"], oss["link_data"], oss["photo_data"]
-    body_top_video = first_non_empty("body", video["message"])
-    body_through_link = first_non_empty(body_top_video, link["message"])
-    title = first_non_empty(
-        "title",
-        video["title"],
-        F.when(body_top_video.isNull(), link["name"]),
-        F.when(body_through_link.isNull(), photo["caption"]),
-    )
-    body = first_non_empty(body_through_link, photo["message"])
-    image = first_non_empty(
-        "image_url", video["image_url"], F.when(body_top_video.isNull(), link["picture"]), photo["url"]
-    )
-    cta = first_non_empty(video["call_to_action"]["type"], link["call_to_action"]["type"],
-                          "call_to_action_type")
-    resolved = creatives.select(
-        F.col("id").alias("creative_id"), title.alias("title"), body.alias("body"),
-        image.alias("image_url"), cta.alias("cta_type"), "object_type",
+    def ne(c: str) -> str:
+        return f"nullif({c}, '')"
+
+    oss = "object_story_spec"
+    body_top_video = f"coalesce({ne('body')}, {ne(oss + '.video_data.message')})"
+    body_through_link = f"coalesce({body_top_video}, {ne(oss + '.link_data.message')})"
+    title = (f"coalesce({ne('title')}, {ne(oss + '.video_data.title')}, "
+             f"CASE WHEN {body_top_video} IS NULL THEN {ne(oss + '.link_data.name')} END, "
+             f"CASE WHEN {body_through_link} IS NULL THEN {ne(oss + '.photo_data.caption')} END)")
+    body = f"coalesce({body_through_link}, {ne(oss + '.photo_data.message')})"
+    image = (f"coalesce({ne('image_url')}, {ne(oss + '.video_data.image_url')}, "
+             f"CASE WHEN {body_top_video} IS NULL THEN {ne(oss + '.link_data.picture')} END, "
+             f"{ne(oss + '.photo_data.url')})")
+    cta = (f"coalesce({ne(oss + '.video_data.call_to_action.type')}, "
+           f"{ne(oss + '.link_data.call_to_action.type')}, {ne('call_to_action_type')})")
+    resolved = creatives.selectExpr(
+        "id AS creative_id", f"{title} AS title", f"{body} AS body", f"{image} AS image_url",
+        f"{cta} AS cta_type", "object_type",
     )
     users = (
         ads.where(F.col("creative.id").isNotNull())
@@ -473,3 +483,55 @@ class Tables:
             row = self.raw("shop_orders").agg(F.max(iso_date("created_at")).alias("d")).first()
             return row["d"]
         return self.x.memo("as_of", latest)
+
+
+# ---------------------------------------------------------------- jobs over a landing folder
+
+def load_shop_orders_at(spark, path: str) -> DataFrame:
+    """Settled, typed orders with campaign tags."""
+    return Tables.at(spark, path).orders().select(*ORDER_COLUMNS)
+
+
+def load_order_lines_at(spark, path: str) -> DataFrame:
+    """One typed row per line of each order's settled pull."""
+    return Tables.at(spark, path).lines().select(*LINE_COLUMNS)
+
+
+def load_catalog_at(spark, path: str) -> DataFrame:
+    """The variant table of the catalog extract."""
+    return Tables.at(spark, path).variants()
+
+
+def load_social_ads_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).social_ads()
+
+
+def load_social_creatives_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).creatives()
+
+
+def load_social_daily_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).social_daily().select(*SOCIAL_DAILY_COLUMNS)
+
+
+def load_search_daily_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).search_daily()
+
+
+def load_search_terms_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).search_terms()
+
+
+def load_keywords_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).keywords()
+
+
+def load_organic_search_at(spark, path: str) -> DataFrame:
+    return Tables.at(spark, path).organic()
+
+
+def load_web_events_at(spark, path: str) -> DataFrame:
+    """Distinct, usable events; the quarantined rows are the second frame of
+    ``web_events_split``."""
+    events, _ = web_events_split(Tables.at(spark, path).raw("web_hits"))
+    return events.select(*WEB_EVENT_COLUMNS)

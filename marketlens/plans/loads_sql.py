@@ -264,3 +264,20 @@ LOAD_SEARCH_TERMS_SQL = with_ctes(["search_terms"], "SELECT * FROM search_terms"
 LOAD_KEYWORDS_SQL = with_ctes(["keywords"], "SELECT * FROM keywords")
 LOAD_ORGANIC_SEARCH_SQL = with_ctes(["organic"], "SELECT * FROM organic")
 LOAD_CATALOG_SQL = with_ctes(["catalog_variants"], "SELECT * FROM catalog_variants")
+
+LOAD_WEB_EVENTS_SQL = """
+    SELECT day AS event_day, make_timestamp(event_timestamp) AS event_time, event_name,
+           user_pseudo_id,
+           coalesce(collected_traffic_source.manual_source, traffic_source.source) AS source,
+           coalesce(collected_traffic_source.manual_medium, traffic_source.medium) AS medium,
+           coalesce(collected_traffic_source.manual_campaign_name, traffic_source.name)
+               AS campaign,
+           (list_filter(event_params, lambda p: p.key = 'page_location'))[1].value.string_value
+               AS page_location,
+           ecommerce.transaction_id AS transaction_id,
+           ecommerce.purchase_revenue AS purchase_revenue
+    FROM (SELECT *, try_strptime(event_date, '%Y%m%d')::DATE AS day
+          FROM (SELECT DISTINCT * FROM web_hits))
+    WHERE day IS NOT NULL
+      AND abs(date_diff('day', make_timestamp(event_timestamp)::DATE, day)) <= 3
+"""
