@@ -48,9 +48,15 @@ def truncated_long(c: str | Column) -> Column:
     return lenient_double(c).cast("bigint")
 
 
+# Nudge applied before rounding so that a value meant to be an exact half but
+# stored a hair below it (binary floating point) still rounds away from zero.
+HALF_NUDGE = 1e-9
+
+
 def round_half_up(c: str | Column, places: int) -> Column:
     """Round halves away from zero, as SQL ROUND does."""
-    return F.round(col(c).cast("double"), places)
+    x = col(c).cast("double")
+    return F.round(x + F.signum(x) * HALF_NUDGE, places)
 
 
 def non_empty(c: str | Column) -> Column:

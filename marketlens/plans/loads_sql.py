@@ -28,6 +28,12 @@ def _utm(key: str) -> str:
     return f"(list_filter(pairs, lambda kv: kv.k = '{key}'))[1].v AS {key}"
 
 
+def round_sql(x: str, places: int = 0) -> str:
+    """Round halves away from zero after a tiny nudge away from zero, so a
+    value meant as an exact half rounds the same in every engine."""
+    return f"round(({x}) + sign({x}) * 1e-9, {places})"
+
+
 def _money(x: str) -> str:
     return f"coalesce(try_cast({x} AS DOUBLE), 0.0)"
 
@@ -181,11 +187,11 @@ _cte("keywords", [], """
     FROM ad_keywords WHERE coalesce(status, '') <> 'REMOVED'
 """)
 
-_cte("organic", [], """
+_cte("organic", [], f"""
     SELECT query_date, site, query, page, country, device,
            coalesce(r.clicks, 0)::BIGINT AS clicks, coalesce(r.impressions, 0)::BIGINT
                AS impressions,
-           round(r.ctr, 6) AS ctr, round(r.position, 2) AS position
+           {round_sql('r.ctr', 6)} AS ctr, {round_sql('r.position', 2)} AS position
     FROM (
         SELECT site, query_date, query, page, country, device, arg_max(o, o.pulled_at) AS r
         FROM (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from marketlens.plans import web_sql
-from marketlens.plans.loads_sql import _cte, with_ctes
+from marketlens.plans.loads_sql import _cte, round_sql, with_ctes
 
 # The money views read the channel summary defined with the web views.
 CHANNEL_SUMMARY_SQL = web_sql.CHANNEL_SUMMARY_SQL
@@ -149,25 +149,25 @@ _cte("cohort_ltv", ["customer_first", "lines", "settled_orders", "unit_costs", "
 
 COHORT_LTV_SQL = with_ctes(["cohort_ltv"], "SELECT * FROM cohort_ltv")
 
-AVERAGE_LTV_SQL = with_ctes(["cohort_ltv"], """
-    SELECT coalesce(round(sum(total_gross_profit_6mo) / nullif(sum(cohort_size), 0), 2), 0)
+AVERAGE_LTV_SQL = with_ctes(["cohort_ltv"], f"""
+    SELECT coalesce({round_sql('sum(total_gross_profit_6mo) / nullif(sum(cohort_size), 0)', 2)}, 0)
                AS avg_ltv
     FROM cohort_ltv
 """)
 
-MONTHLY_PNL_SQL = with_ctes(["profitability", "channel_summary"], """
+MONTHLY_PNL_SQL = with_ctes(["profitability", "channel_summary"], f"""
     SELECT month, net, cogs, gross_profit, ad_spend, 3000.0 AS fee,
-           round(gross_profit - ad_spend - 3000, 2) AS bottom_line,
+           {round_sql('gross_profit - ad_spend - 3000', 2)} AS bottom_line,
            CASE WHEN net <> 0 THEN gross_profit / net END AS gross_margin,
            CASE WHEN net <> 0 THEN (gross_profit - ad_spend) / net END AS after_ads_margin,
-           CASE WHEN net <> 0 THEN round(gross_profit - ad_spend - 3000, 2) / net END
+           CASE WHEN net <> 0 THEN {round_sql('gross_profit - ad_spend - 3000', 2)} / net END
                AS bottom_margin
     FROM (
         SELECT p.month, p.net, p.cogs, p.gross_profit, coalesce(s.ad_spend, 0) AS ad_spend
-        FROM (SELECT strftime(day, '%Y-%m') AS month, round(sum(net_after_share), 2) AS net,
-                     round(sum(cogs), 2) AS cogs, round(sum(profit), 2) AS gross_profit
+        FROM (SELECT strftime(day, '%Y-%m') AS month, {round_sql('sum(net_after_share)', 2)} AS net,
+                     {round_sql('sum(cogs)', 2)} AS cogs, {round_sql('sum(profit)', 2)} AS gross_profit
               FROM profitability GROUP BY 1) p
-        LEFT JOIN (SELECT strftime(date, '%Y-%m') AS month, round(sum(spend), 2) AS ad_spend
+        LEFT JOIN (SELECT strftime(date, '%Y-%m') AS month, {round_sql('sum(spend)', 2)} AS ad_spend
                    FROM channel_summary GROUP BY 1) s ON s.month = p.month
     )
 """)
