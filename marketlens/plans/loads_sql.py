@@ -287,3 +287,9 @@ LOAD_WEB_EVENTS_SQL = """
     WHERE day IS NOT NULL
       AND abs(date_diff('day', make_timestamp(event_timestamp)::DATE, day)) <= 3
 """
+
+STREAM_RESTATE_SOCIAL_DAILY_SQL = with_ctes(
+    ["social_daily"],
+    "SELECT date_start, ad_id, impressions, clicks, spend, purchases, purchase_value, pulled_at "
+    "FROM social_daily",
+)
