@@ -57,7 +57,7 @@ _LOCAL_TS = ("date_trunc('second', coalesce(try_to_timestamp({c}, \"yyyy-MM-dd'T
 def order_pull_order() -> list[str]:
     return [
         "pulled_at",
-        _LOCAL_TS.format(c="updated_at"),
+        f"coalesce({_LOCAL_TS.format(c='updated_at')}, TIMESTAMP'1970-01-01 00:00:00')",
         *[f"coalesce({c}, '')" for c in (
             "financial_status", "total_price", "subtotal_price", "total_tax", "total_discounts",
             "total_shipping_price_set.shop_money.amount",

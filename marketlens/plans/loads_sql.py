@@ -56,7 +56,8 @@ _cte("params", [], """
 
 _cte("settled_orders", [], f"""
     SELECT order_id, r.* FROM (
-        SELECT order_id, arg_max(o, (o.pulled_at, {_ts('o.updated_at')},
+        SELECT order_id, arg_max(o, (o.pulled_at,
+               coalesce({_ts('o.updated_at')}, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
                coalesce(o.financial_status, ''), coalesce(o.total_price, ''),
                coalesce(o.subtotal_price, ''), coalesce(o.total_tax, ''),
                coalesce(o.total_discounts, ''),

@@ -52,7 +52,9 @@ def event_attribution(raw_events: DataFrame, orders: DataFrame, as_of: dt.date,
         F.col("ecommerce.purchase_revenue").alias("revenue"),
         "event_timestamp",
     )
-    latest = latest_per_key(purchases, ["transaction_id"], ["event_timestamp"],
+    # Events tied on the timestamp are told apart by the later event day.
+    latest = latest_per_key(purchases, ["transaction_id"],
+                            ["event_timestamp", "coalesce(order_date, DATE'1970-01-01')"],
                             ["order_date", "user_pseudo_id", "source", "medium", "campaign",
                              "revenue"])
     shop = orders.select(F.col("order_id").cast("string").alias("transaction_id"),
