@@ -53,7 +53,8 @@ def require_filled(df: DataFrame, required: Sequence[str]) -> DataFrame:
         cond = F.col(c).isNull()
         bad = cond if bad is None else bad | cond
     message = F.lit("NULL in a required column of: " + ", ".join(required))
-    return df.withColumn("_check", F.when(bad, F.raise_error(message))).drop("_check")
+    # A filter, not a dropped column, so the check cannot be pruned away.
+    return df.where(F.coalesce(F.when(bad, F.raise_error(message)).cast("boolean"), F.lit(True)))
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
