@@ -425,3 +425,20 @@ def keyword_expansion_at(spark: SparkSession, path: str) -> DataFrame:
 def recent_terms_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
     return recent_terms(t.search_terms(), _as_of(t, as_of))
+
+
+def ad_copy_performance(assets: DataFrame, search: DataFrame, as_of: dt.date,
+                        days: int = 30) -> DataFrame:
+    """Each search ad text asset with its ad group's totals, ROAS and CTR over
+    the window. Facts are summed per ad group before the join, so repeated
+    asset rows do not multiply the sums; assets without data keep NULLs."""
+    recent = search.where(F.col("date_start") >= F.lit(calendar.days_back(as_of, days)))
+    per_group = recent.groupBy("ad_group_id").agg(
+        F.sum("spend").alias("spend"), F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
+        F.sum("conversion_value").alias("conversion_value"))
+    joined = assets.join(per_group, "ad_group_id", "left")
+    return joined.select(
+        *assets.columns, "spend", "impressions", "clicks", "conversions", "conversion_value",
+        ratio("conversion_value", "spend").alias("roas"),
+        ratio("clicks", "impressions").alias("ctr"))
