@@ -18,15 +18,18 @@ def components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     now = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct().checkpoint()
-    seen = None
-    while True:
-        mark = tuple(now.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u") % (1 << 20))).first())
-        if mark == seen:
-            return now.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        seen = mark
+    while not _settled(now):
         ways = now.union(now.select("v", "u"))
         lowest = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = ways.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         now = small.union(lowest).distinct().checkpoint()
+    return now.select(F.col("u").alias("id"), F.col("v").alias("component"))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other that hangs on none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")) \
+        .union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs + holds > 1").isEmpty()

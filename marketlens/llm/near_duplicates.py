@@ -15,7 +15,7 @@ shingles reaches the threshold. The join runs on ever fewer, ever larger data:
 
 A tile may hold a third of all documents, so its pairs are never all made.
 First each class is compared with one lead per tile and the links found are
-joined into components, for several choices of leads. Then only pairs of
+joined into components. Then only pairs of
 classes that share a tile but not a component remain, and all of those are
 compared. So no link that joins two components is left out.
 
@@ -43,7 +43,7 @@ SHINGLE = 5
 PERCENT = 80
 TILES, MINIMA = 40, 4
 #: How often leads are chosen anew before the remaining pairs are all compared.
-LEAD_ROUNDS = 3
+LEAD_ROUNDS = 1
 #: Classes of one component whose bitmaps are first compared together.
 BLOCK = 16
 
