@@ -15,9 +15,10 @@ shingles reaches the threshold. The join runs on ever fewer, ever larger data:
 
 A tile may hold a third of all documents, so its pairs are never all made.
 First each class is compared with one lead per tile and the links found are
-joined into components. Then only pairs of
-classes that share a tile but not a component remain, and all of those are
-compared. So no link that joins two components is left out.
+joined into components. Then only pairs of classes that share a tile but not a
+component remain. Shingles that only one of these classes has bound its overlap
+with every other at once, so most are settled without a partner; all pairs left
+are compared. So no link that joins two components is left out.
 
 Defined cases: a text of fewer than five words is one shingle; a null or empty
 text, or one of white space only, has none and links with nothing; repeated
@@ -42,10 +43,8 @@ SHINGLE = 5
 #: Least similarity in percent.
 PERCENT = 80
 TILES, MINIMA = 40, 4
-#: How often leads are chosen anew before the remaining pairs are all compared.
-LEAD_ROUNDS = 1
-#: Classes of one component whose bitmaps are first compared together.
-BLOCK = 16
+#: Bitmaps of one component that are compared together, and what a class counts besides its bitmap.
+BLOCK_BYTES, CLASS_BYTES = 1 << 14, 128
 
 _RNG = np.random.default_rng(20)
 _FACTORS = _RNG.integers(0, 1 << 32, TILES * MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -135,31 +134,21 @@ def _within_bound(percent: int) -> Callable:
     return run
 
 
-def _summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for component, ids, sizes, bits in zip(*(c.to_pylist() for c in batch.columns)):
-            width = min(map(len, bits))
-            maps = np.array([folded(b, width) for b in bits])
-            rows.append((component, ids, min(sizes), max(sizes), np.bitwise_or.reduce(maps).tobytes(), np.bitwise_and.reduce(maps).tobytes()))
-        types = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types],
-                                         names=["component", "ids", "least", "most", "any_bits", "all_bits"])
-
-
-def _blocks_within_bound(percent: int) -> Callable:
-    """Keeps two blocks if any pair between them can reach the threshold."""
+def _pairs_within_bound(percent: int) -> Callable:
+    """All pairs between two blocks of classes that can still reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [able(x, y) for x, y in zip(zip(*(c.to_pylist() for c in batch.columns[2:5])), zip(*(c.to_pylist() for c in batch.columns[5:])))]
-            yield batch.select(["ids_a", "ids_b"]).filter(pa.array(keep, pa.bool_()))
-
-    def able(x: tuple[int, bytes, bytes], y: tuple[int, bytes, bytes]) -> bool:
-        (most_x, any_x, all_x), (most_y, any_y, all_y) = x, y
-        shared_x, shared_y = most_shared(most_x, all_x, any_y), most_shared(most_y, all_y, any_x)
-        shared = min(shared_x, shared_y)
-        return shared > 0 and 100 * shared >= percent * (shared + most_x - shared_x + most_y - shared_y)
-
+            found = [np.empty((0, 2), dtype=np.int64)]
+            for block, other in zip(*(c.to_pylist() for c in batch.columns)):
+                width = min(len(c["bits"]) for c in block + other)
+                maps, others = (np.array([folded(c["bits"], width) for c in side]) for side in (block, other))
+                n, m = np.array([[c["n"]] for c in block]), np.array([c["n"] for c in other])
+                shared = np.array([np.minimum(k - np.bitwise_count(x & ~others).sum(axis=1), m - np.bitwise_count(others & ~x).sum(axis=1))
+                                   for k, x in zip(n, maps)])
+                i, j = np.nonzero(similar(shared, n, m, percent))
+                ids, other_ids = (np.array([c["id"] for c in side]) for side in (block, other))
+                found.append(np.stack([ids[i], other_ids[j]], axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T.copy()], names=["a", "b"])
     return run
 
 
@@ -180,6 +169,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, percent: int):
         self.percent = percent
+        self.most_own = (100 - percent) / percent + 1e-9
         sets = docs.mapInArrow(_describe, "doc_id long, n long, sum_a long, sum_b long, bits binary, tiles array<long>").checkpoint()
         classes = sets.where("n > 0").groupBy("n", "sum_a", "sum_b").agg(F.min("doc_id").alias("id"))
         self.members = sets.select("doc_id", "n", "sum_a", "sum_b").join(classes, ["n", "sum_a", "sum_b"], "left") \
@@ -194,11 +184,14 @@ class _Join:
         self.arrays = docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"]) \
             .select("id", "text").mapInArrow(_arrays, "id long, shingles array<long>").checkpoint()
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a``, ``b`` that reach the threshold."""
+    def within_bound(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a``, ``b`` that can reach the threshold by their sizes and bits."""
         bits = {s: self.bits.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")) for s in "ab"}
-        near = pairs.distinct().join(bits["a"], "a").join(bits["b"], "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b") \
+        return pairs.distinct().join(bits["a"], "a").join(bits["b"], "b").select("a", "b", "n_a", "n_b", "bits_a", "bits_b") \
             .mapInArrow(_within_bound(self.percent), "a long, b long")
+
+    def links(self, near: DataFrame) -> DataFrame:
+        """Those of the pairs ``a``, ``b`` that reach the threshold."""
         sets = {s: self.arrays.select(F.col("id").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"}
         return near.join(sets["b"], "b").join(sets["a"], "a").select("a", "b", "set_a", "set_b") \
             .mapInArrow(_linked(self.percent), "a long, b long")
@@ -207,50 +200,58 @@ class _Join:
         """Whether sets of these sizes can be similar enough at all."""
         return (F.col(most_a) * 100 >= F.col(least_b) * self.percent) & (F.col(most_b) * 100 >= F.col(least_a) * self.percent)
 
-    def labelled(self, joined: DataFrame | None) -> DataFrame:
-        """The tile entries with the component of their class so far."""
-        if joined is None:
-            return self.entries.withColumn("component", F.col("id"))
-        return self.entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-    def lead_pairs(self, joined: DataFrame | None, turn: int) -> DataFrame:
-        """Each class with one lead of every tile it is in: at first the class
-        with the most company in all its tiles, the likely original of a group of copies; then others."""
-        entries = self.labelled(joined)
-        if turn == 0:
-            entries = entries.join(self.company, "id").withColumn("rank", -F.col("company"))
-        else:
-            entries = entries.withColumn("rank", F.xxhash64("id", F.lit(turn)))
-        leads = entries.groupBy("tile").agg(F.min(F.struct("rank", "id", "n", "component")).alias("lead"))
-        return entries.join(leads, "tile").where("component <> lead.component") \
-            .withColumn("m", F.col("lead.n")).where(self.sizes_fit("n", "m", "m", "n")) \
-            .select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
+    def lead_pairs(self) -> DataFrame:
+        """Each class with one lead of every tile it is in: the class with the most
+        company in all its tiles, the likely original of a group of copies."""
+        entries = self.entries.join(self.company, "id")
+        leads = entries.groupBy("tile").agg(F.min(F.struct(-F.col("company"), "id", "n")).alias("lead"))
+        return entries.join(leads, "tile").where("id <> lead.id").withColumn("m", F.col("lead.n")) \
+            .where(self.sizes_fit("n", "m", "m", "n")).select(F.col("lead.id").alias("a"), F.col("id").alias("b"))
+
+    def own_shares(self, entries: DataFrame) -> DataFrame:
+        """The entries of classes that can link at all, with ``own``: the shingles
+        that no other class of the entries has, over those it shares.
+
+        Own shingles are lost to any overlap. So two classes can only be similar
+        enough if their shares add up to ``most_own`` at most, and of two
+        classes above half of that none is ever compared with the other.
+        """
+        shingles = self.arrays.join(entries.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+        alone = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1") \
+            .groupBy("id").agg(F.count("*").alias("alone"))
+        return entries.join(alone, "id", "left").withColumn("alone", F.coalesce("alone", F.lit(0))).where("alone < n") \
+            .withColumn("own", F.col("alone") / (F.col("n") - F.col("alone"))).where(F.col("own") <= self.most_own)
 
     def blocks(self, entries: DataFrame) -> DataFrame:
-        """The components in blocks of about ``BLOCK`` classes, each with the bits
-        that any and that all of its bitmaps have."""
-        classes = entries.select("id", "component").distinct()
-        sizes = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-        dealt = classes.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        return dealt.join(self.bits, "id").groupBy("component", "part") \
-            .agg(F.collect_list("id").alias("ids"), F.collect_list("n").alias("sizes"), F.collect_list("bits").alias("bits")) \
-            .select("component", "ids", "sizes", "bits") \
-            .mapInArrow(_summed_up, "component long, ids array<long>, least long, most long, any_bits binary, all_bits binary")
-
-    def other_pairs(self, joined: DataFrame | None) -> DataFrame:
+        """The components in blocks of classes with like shares of own shingles,
+        each with about ``BLOCK_BYTES`` of bitmaps."""
+        classes = entries.select("id", "component", "own", F.floor(F.col("own") * 8 / self.most_own).alias("band")).distinct() \
+            .join(self.bits, "id").withColumn("size", F.octet_length("bits") + F.lit(CLASS_BYTES))
+        sizes = classes.groupBy("component", "band").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("parts"))
+        return classes.join(sizes, ["component", "band"]).groupBy("component", "band", F.pmod(F.xxhash64("id"), "parts").alias("part")) \
+            .agg(F.min("id").alias("block"), F.min("own").alias("own"), F.min("n").alias("least"), F.max("n").alias("most"), F.collect_list(F.struct("id", "n", "bits")).alias("classes")) \
+            .select("component", "block", "own", "least", "most", "classes")
+
+    def other_pairs(self, joined: DataFrame) -> DataFrame:
         """All pairs of classes whose components differ and meet in a tile, but
-        for blocks whose bits already rule out every pair."""
-        entries = self.labelled(joined)
-        parts = entries.select("tile", "component").distinct()
-        meeting = parts.withColumnRenamed("component", "component_a").join(parts.withColumnRenamed("component", "component_b"), "tile") \
-            .where("component_a < component_b").select("component_a", "component_b").distinct()
+        for those that their own shingles or the bits of their blocks rule out."""
+        entries = self.entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = entries.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        entries = self.own_shares(entries.join(mixed.select("tile"), "tile")).checkpoint()
+        parts = entries.groupBy("tile", "component").agg(F.min("own").alias("own"))
+        a, b = (parts.select("tile", F.col("component").alias(f"component_{s}"), F.col("own").alias(f"own_{s}")) for s in "ab")
+        half = self.most_own / 2
+        meeting = a.where(F.col("own_a") <= half).join(b, "tile") \
+            .where((F.col("own_a") + F.col("own_b") <= self.most_own) & F.when(F.col("own_b") <= half, F.col("component_a") < F.col("component_b"))
+                   .otherwise(F.col("component_a") != F.col("component_b"))) \
+            .select(F.least("component_a", "component_b").alias("component_a"), F.greatest("component_a", "component_b").alias("component_b")).distinct()
         blocks = self.blocks(entries).checkpoint()
         for s in "ab":
-            meeting = meeting.join(blocks.select(*[F.col(c).alias(f"{c}_{s}") for c in blocks.columns]), f"component_{s}")
-        return meeting.where(self.sizes_fit("most_a", "least_b", "most_b", "least_a")) \
-            .select("ids_a", "ids_b", *[f"{c}_{s}" for s in "ab" for c in ("most", "any_bits", "all_bits")]) \
-            .mapInArrow(_blocks_within_bound(self.percent), "ids_a array<long>, ids_b array<long>") \
-            .select(F.explode("ids_a").alias("a"), "ids_b").select("a", F.explode("ids_b").alias("b"))
+            meeting = meeting.join(blocks.select(*[F.col(c).alias(f"{c}_{s}") for c in blocks.columns if c != "classes"]), f"component_{s}")
+        pairs = meeting.where(self.sizes_fit("most_a", "least_b", "most_b", "least_a") & (F.col("own_a") + F.col("own_b") <= self.most_own))
+        for s in "ab":
+            pairs = pairs.join(blocks.select(F.col("block").alias(f"block_{s}"), F.col("classes").alias(f"classes_{s}")), f"block_{s}")
+        return pairs.select("classes_a", "classes_b").mapInArrow(_pairs_within_bound(self.percent), "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -258,13 +259,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     smallest document id that links lead to."""
     ensure_checkpoint_dir(docs.sparkSession)
     join = _Join(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), percent)
-    joined = None
-    for turn in range(LEAD_ROUNDS + 1):
-        pairs = join.lead_pairs(joined, turn) if turn < LEAD_ROUNDS else join.other_pairs(joined)
-        links = join.links(pairs)
-        if joined is not None:
-            links = links.union(joined.select("id", "component"))
-        joined = components(links)
+    led = components(join.links(join.within_bound(join.lead_pairs())))
+    joined = components(join.links(join.other_pairs(led)).union(led.select("id", "component")))
     found = joined.withColumnRenamed("component", "component_id")
     return join.members.join(found, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
