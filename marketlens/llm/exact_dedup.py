@@ -12,8 +12,8 @@ Only digests travel; texts are read once. Two texts count as equal when their
 SHA-256, their length and an independent 64-bit hash all agree.
 
 Defined cases: null counts as the empty text, and all empty texts are copies
-of each other. Rows that repeat a document id are counted as copies; an empty
-table gives an empty result. Other columns are never looked at.
+of each other. Repeated rows are counted as copies; a row without an id only
+stays if all its copies lack one; an empty table gives an empty result. Other columns are never looked at.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def merge_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(rows: DataFrame) -> DataFrame:
-    return rows.sortWithinPartitions(*_KEY, "keep_id").mapInArrow(merge_run, _RUN)
+    return rows.sortWithinPartitions(*_KEY, F.col("keep_id").asc_nulls_last()).mapInArrow(merge_run, _RUN)
 
 
 def smallest_ids(digests: DataFrame) -> DataFrame:
@@ -92,14 +92,16 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("check")).checkpoint()
     groups = smallest_ids(digests)
     return digests.join(groups, ["digest", "n_bytes", "check"]).select(
-        "doc_id", "keep_id", F.col("n").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", F.col("n").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies: of equal texts the smallest id stays, once."""
-    kept = copy_groups(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    kept = copy_groups(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")).distinct()
+    marked = docs.withColumn("_text_sha256", F.sha2(normalised(F.col(text_col)), 256))
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_text_sha256") == F.col("_kept_text"))
+    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_text_sha256"]).select(*docs.columns)
 
 
 def exact_dedup_at(spark: SparkSession, folder: str) -> DataFrame:
