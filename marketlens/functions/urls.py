@@ -74,7 +74,7 @@ def site_name(site_url: str | Column) -> Column:
     s = col(site_url)
     host = F.regexp_extract(s, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]*@)?([^/?#:]*)", 2)
     return (
-        F.when(s.startswith("sc-domain:"), F.substring(s, len("sc-domain:") + 1, 1 << 20))
+        F.when(s.startswith("sc-domain:"), F.regexp_replace(s, "^sc-domain:", ""))
         .when(host != "", host)
         .otherwise(s)
     )

@@ -56,11 +56,11 @@ def outbound_links(pages: DataFrame, own_domains: list[str] | None = None,
     preferred = preferred if preferred is not None else PREFERRED_SELLERS
     own = [d.lower() for d in (own_domains or [])]
     links = F.regexp_extract_all(F.col("html"), F.lit(r"""href=["']([^"'#][^"']*)["']"""), 1)
-    page_host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1))
+    page_host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+://)?([^/:?#]+)", 1))
 
     def outside(link: Column) -> Column:
         low = F.lower(link)
-        cond = low.startswith("http") & ~low.contains(page_host)
+        cond = low.startswith("http") & ((page_host == "") | ~low.contains(page_host))
         for d in own:
             cond = cond & ~low.contains(d)
         return cond

@@ -13,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.channels import acquisition_channel, search_campaign_group
 from marketlens.functions.exprs import month_label, ratio, ratio_or_zero, round_half_up
@@ -33,6 +35,7 @@ from marketlens.plans.web import (
     enhanced_roas,
     web_funnel,
 )
+from marketlens.sources.schemas import EXTRACT_SCHEMAS
 
 # First-day channels, in report order.
 ACQUISITION_CHANNELS = ["Search Brand", "Shopping", "Search Non-Brand", "Meta", "Email", "Other"]
@@ -175,8 +178,7 @@ def trailing_pnl(orders_with_lines: DataFrame, profitability: DataFrame, summary
     ads = summary.where(F.col("date") >= F.lit(start)).groupBy(
         month_label("date").alias("month")).agg(F.sum("spend").alias("ad_spend"))
     spine = [calendar.add_months(start, i).strftime("%Y-%m") for i in range(months)]
-    base = shop.select("month").unionByName(prof.select("month")).unionByName(ads.select("month")) \
-        .where(F.col("month").isin(spine)).distinct()
+    base = orders_with_lines.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in spine])).alias("month"))
     rows = base.join(shop, "month", "left").join(prof, "month", "left").join(ads, "month", "left") \
         .fillna(0, subset=["gross", "discounts", "shipping_collected", "order_count",
                            "partner_share", "cogs", "ad_spend"])
@@ -190,23 +192,13 @@ def trailing_pnl(orders_with_lines: DataFrame, profitability: DataFrame, summary
              "partner_share": F.col("partner_share"), "net": net, "cogs": F.col("cogs"),
              "shipping_cost": ship, "gross_profit": gp, "ad_spend": F.col("ad_spend"),
              "fee": F.lit(fee), "bottom_line": bottom}
-    monthly = rows.select("month", F.col("order_count").cast("bigint").alias("orders"),
-                          *[round_half_up(v, 2).alias(k) for k, v in money.items()])
-    filled = _zero_fill_months(monthly, spine, list(money) + ["orders"])
+    filled = rows.select("month", F.col("order_count").cast("bigint").alias("orders"),
+                         *[round_half_up(v, 2).alias(k) for k, v in money.items()]).orderBy("month")
     totals = filled.agg(*[F.sum(c).alias(c) for c in ["orders", *money]]) \
         .withColumn("month", F.lit("Total"))
     return filled.unionByName(totals.select(*filled.columns))
 
 
-def _zero_fill_months(monthly: DataFrame, spine: list[str], columns: list[str]) -> DataFrame:
-    """Every month of ``spine`` once, missing months with zeros. The spine is
-    a handful of labels, joined as a broadcast literal array."""
-    labels = F.explode(F.array(*[F.lit(m) for m in spine])).alias("month")
-    spine_df = monthly.sparkSession.range(1).select(labels)
-    out = spine_df.join(F.broadcast(monthly), "month", "left")
-    return out.fillna(0, subset=columns).fillna({"fee": MONTHLY_FEE}).orderBy("month")
-
-
 def channel_kpis(perf: DataFrame, funnel: DataFrame, attribution: DataFrame,
                  month: str) -> DataFrame:
     """Per period: Meta, the three search campaign groups and Email totals,
@@ -263,18 +255,20 @@ def monthly_roas(er: DataFrame, perf: DataFrame, as_of: dt.date, months: int = 6
         "month", "meta_roas", "blended_roas", "brand_roas", "shopping_roas", "non_brand_roas")
 
 
-def profile_tables(frames: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(spark: SparkSession, frames: dict[str, DataFrame | StructType]) -> DataFrame:
     """Row count, type and a likely role per top-level column of each table.
+    A schema in place of a frame stands for a table that can't be read; its row count is -1.
     Counts are one aggregate per table; the column list comes from the
     schemas, which are metadata."""
-    spark = next(iter(frames.values())).sparkSession
-    counts = None
+    counts = spark.createDataFrame([], "row_count long, table_name string")
     for name, df in frames.items():
+        if isinstance(df, StructType):
+            continue
         part = df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
-        counts = part if counts is None else counts.unionByName(part)
+        counts = counts.unionByName(part)
     columns = spark.createDataFrame(
         [(name, f.name, f.dataType.simpleString()) for name, df in frames.items()
-         for f in df.schema.fields],
+         for f in (df if isinstance(df, StructType) else df.schema).fields],
         "table_name string, column_name string, data_type string")
     lower = F.lower("column_name")
     looks = (F.when(lower.contains("sku"), "sku")
@@ -392,4 +386,11 @@ def profile_tables_at(spark: SparkSession, path: str,
                       names: tuple[str, ...] = ("shop_orders", "sku_costs", "catalog_products")
                       ) -> DataFrame:
     t = Tables.at(spark, path)
-    return profile_tables({n: t.raw(n) for n in names})
+
+    def readable(name: str) -> DataFrame | StructType:
+        try:
+            return t.raw(name)
+        except AnalysisException:
+            return StructType.fromDDL(EXTRACT_SCHEMAS[name])
+
+    return profile_tables(spark, {n: readable(n) for n in names})

@@ -371,7 +371,7 @@ def organic_table(raw: DataFrame) -> DataFrame:
         "query_date", "site", "query", "page", "country", "device",
         F.coalesce(F.col("clicks"), F.lit(0.0)).cast("bigint").alias("clicks"),
         F.coalesce(F.col("impressions"), F.lit(0.0)).cast("bigint").alias("impressions"),
-        round_half_up("ctr", 6).alias("ctr"),
+        F.round("ctr", 6).alias("ctr"),
         round_half_up("position", 2).alias("position"),
     )
 

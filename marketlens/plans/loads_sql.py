@@ -192,7 +192,7 @@ _cte("organic", [], f"""
     SELECT query_date, site, query, page, country, device,
            coalesce(r.clicks, 0)::BIGINT AS clicks, coalesce(r.impressions, 0)::BIGINT
                AS impressions,
-           {round_sql('r.ctr', 6)} AS ctr, {round_sql('r.position', 2)} AS position
+           round(CAST(r.ctr AS DECIMAL(20, 17)), 6)::DOUBLE AS ctr, {round_sql('r.position', 2)} AS position
     FROM (
         SELECT site, query_date, query, page, country, device, arg_max(o, o.pulled_at) AS r
         FROM (

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import month_label, ratio, ratio_or_zero, round_half_up, week_start
-from marketlens.operators.joins import bounded
 from marketlens.operators.ranking import top_k
 from marketlens.plans import calendar
 from marketlens.plans.loads import Tables, is_valid_order
@@ -59,7 +58,7 @@ def _profit_columns(net: Column, units: Column, title: Column, unit_cost: Column
 def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of valid orders per product, title, type and campaign source."""
     valid = lines.where(is_valid_order())
-    catalog = bounded(products.select("product_id", "product_title", "product_type"))
+    catalog = products.select("product_id", "product_title", "product_type")
     joined = valid.join(catalog, "product_id", "left")
     grouped = joined.groupBy(
         "product_id",
@@ -89,7 +88,7 @@ def product_profitability(lines: DataFrame, costs: DataFrame) -> DataFrame:
         F.sum(F.col("price") * F.col("quantity")).alias("gross"),
         F.sum("total_discount").alias("discounts"),
     ).withColumn("net", F.col("gross") - F.col("discounts"))
-    uc = bounded(unit_costs(costs))
+    uc = unit_costs(costs)
     joined = per.join(uc, fold("sku") == uc["sku_key"], "left")
     return joined.select(
         "sku", "title", "day", "units", "gross", "discounts", "net", "unit_cost",
@@ -132,8 +131,7 @@ def revenue_coverage(lines: DataFrame, costs: DataFrame) -> DataFrame:
     several sheet rows counts once per match)."""
     keyed = lines.where(F.col("sku").isNotNull() & (F.col("sku") != "")).select(
         fold("sku").alias("k"), (F.col("price") * F.col("quantity")).alias("revenue"))
-    sheet = bounded(costs.where(F.col("sku").isNotNull())
-                    .select(fold("sku").alias("k"), "cogs", F.lit(True).alias("_hit")))
+    sheet = costs.where(F.col("sku").isNotNull()).select(fold("sku").alias("k"), "cogs", F.lit(True).alias("_hit"))
     joined = keyed.join(sheet, "k", "left")
     totals = joined.agg(
         F.sum("revenue").alias("total_revenue"),
@@ -192,7 +190,7 @@ def cohort_ltv(orders_with_lines: DataFrame, costs: DataFrame, as_of: dt.date,
         (F.coalesce(F.col("li.price").try_cast("double"), F.lit(0.0)) * F.col("li.quantity")
          - F.coalesce(F.col("li.total_discount").try_cast("double"), F.lit(0.0))).alias("net"),
     )
-    uc = bounded(unit_costs(costs))
+    uc = unit_costs(costs)
     priced = lines.join(uc, fold("sku") == uc["sku_key"], "left").select(
         "customer_id", "cohort",
         *_profit_columns(F.col("net"), F.col("quantity"), F.col("title"), F.col("unit_cost")))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import ratio, round_half_up, week_start
-from marketlens.operators.joins import bounded
 from marketlens.operators.ranking import top_k, top_k_per_group
 from marketlens.plans import calendar
 from marketlens.plans.loads import Tables
@@ -161,7 +160,7 @@ def ctr_gap(organic: DataFrame, opportunities: DataFrame, as_of: dt.date, days:
     bench = opportunities.groupBy(
         round_half_up("avg_position", 0).cast("bigint").alias("bucket")).agg(
         F.avg("ctr").alias("benchmark"))
-    joined = pages.join(bounded(bench),
+    joined = pages.join(bench,
                         round_half_up("position", 0).cast("bigint") == F.col("bucket"), "left")
     benchmark = F.coalesce(F.col("benchmark"), F.lit(default_benchmark))
     gaps = joined.where(benchmark > F.col("ctr")).select(

@@ -126,7 +126,7 @@ def restate_window(df: DataFrame, path: str, date_col: str, start: dt.date, end:
     if emptied.isEmpty():
         _overwrite_from_stage(window_rows, path, [date_col], dynamic=True)
     else:
-        rest = old.where(~in_window)
+        rest = old.where(~F.coalesce(in_window, F.lit(False)))
         _overwrite_from_stage(rest.unionByName(window_rows), path, [date_col], dynamic=False)
     return new.count(), rejects
 

@@ -52,6 +52,13 @@ def test_restated_social_daily_equals_batch(spark, small, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_restated_social_daily_reads_folders_of_part_files(spark, small, scratch):
+    raw = spark.read.schema(EXTRACT_SCHEMAS["social_ad_daily"]).parquet(f"{small}/social_ad_daily.parquet")
+    raw.repartition(3).write.parquet(f"{scratch}/landing/social_ad_daily.parquet")
+    jobs.restate_social_daily(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/table").count() == Tables.at(spark, small).social_daily().count()
+
+
 def test_stream_funnel_equals_batch(spark, small, scratch):
     landing = f"{scratch}/landing"
     _move_into(spark, _land(spark, small, "web_hits", f"{scratch}/parts", 1,
