@@ -28,3 +28,16 @@ def top_k_per_group(df: DataFrame, k: int, group: Sequence[str], order: Sequence
     applied before the shuffle as well as after it."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("bigint")).where(F.col(rank_col) <= k)
+
+
+def numbered(df: DataFrame, value: str, ties: Sequence[str], name: str, buckets: int = 64) -> DataFrame:
+    """All rows numbered from 1 by falling ``value`` (never NULL). Rows of one
+    value are dealt to ``buckets`` by the hash of ``ties``, which tell them
+    apart; only the bucket sizes are ordered in one task."""
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*ties), F.lit(buckets)))
+    sizes = dealt.groupBy(value, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(F.col(value).desc(), "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(value, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(value, "_bucket").orderBy(*ties))
+    return dealt.withColumn("_inside", inside).join(starts, [value, "_bucket"]).select(
+        *df.columns, (F.col("_start") + F.col("_inside")).alias(name))

@@ -345,6 +345,10 @@ def _as_of(t: Tables, as_of) -> dt.date:
     return calendar.to_date(as_of) or t.as_of()
 
 
+def _performance(t: Tables, since: dt.date, until: dt.date | None = None) -> DataFrame:
+    return daily_performance(t.social_daily(since, until), t.search_daily(since, until))
+
+
 def daily_performance_at(spark: SparkSession, path: str) -> DataFrame:
     t = Tables.at(spark, path)
     return daily_performance(t.social_daily(), t.search_daily())
@@ -380,15 +384,15 @@ def search_term_waste_at(spark: SparkSession, path: str) -> DataFrame:
 def top_ads_daily_at(spark: SparkSession, path: str, day=None) -> DataFrame:
     t = Tables.at(spark, path)
     day = calendar.to_date(day) or t.as_of()
-    return top_ads_daily(daily_performance(t.social_daily(), t.search_daily()), day)
+    return top_ads_daily(_performance(t, day, day), day)
 
 
 def top_ads_weekly_at(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
     t = Tables.at(spark, path)
     if start is None:
         start, end = calendar.last_full_week(t.as_of())
-    return top_ads_weekly(daily_performance(t.social_daily(), t.search_daily()),
-                          calendar.to_date(start), calendar.to_date(end))
+    start, end = calendar.to_date(start), calendar.to_date(end)
+    return top_ads_weekly(_performance(t, start, end), start, end)
 
 
 def roas_reconciliation_at(spark: SparkSession, path: str) -> DataFrame:
@@ -397,14 +401,14 @@ def roas_reconciliation_at(spark: SparkSession, path: str) -> DataFrame:
 
 def campaign_efficiency_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return campaign_efficiency(daily_performance(t.social_daily(), t.search_daily()),
-                               _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    return campaign_efficiency(_performance(t, calendar.days_back(as_of, 30)), as_of)
 
 
 def weekday_pattern_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return weekday_pattern(daily_performance(t.social_daily(), t.search_daily()),
-                           _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    return weekday_pattern(_performance(t, calendar.days_back(as_of, 30)), as_of)
 
 
 def campaign_spend_change_at(spark: SparkSession, path: str, as_of=None, n: int = 7) -> DataFrame:
@@ -414,7 +418,9 @@ def campaign_spend_change_at(spark: SparkSession, path: str, as_of=None, n: int
 
 def kill_switch_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return kill_switch(true_roas(t.social_daily(), t.search_daily(), t.orders()), _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    since = calendar.days_back(as_of, 14)
+    return kill_switch(true_roas(t.social_daily(since), t.search_daily(since), t.orders(since)), as_of)
 
 
 def keyword_expansion_at(spark: SparkSession, path: str) -> DataFrame:
@@ -424,7 +430,8 @@ def keyword_expansion_at(spark: SparkSession, path: str) -> DataFrame:
 
 def recent_terms_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return recent_terms(t.search_terms(), _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    return recent_terms(t.search_terms(calendar.days_back(as_of, 14)), as_of)
 
 
 def ad_copy_performance(assets: DataFrame, search: DataFrame, as_of: dt.date,

@@ -21,7 +21,8 @@ from marketlens.plans import calendar
 from marketlens.plans.ads import roas_trends, true_roas
 from marketlens.plans.loads import Tables
 from marketlens.plans.search import seo_trends
-from marketlens.plans.web import attribution_for, enhanced_roas, web_funnel
+from marketlens.plans.web import enhanced_for, web_funnel
+from marketlens.sources.writers import new_table_path, staged, table_exists
 
 ALERT_COLUMNS = ["alert_type", "severity", "day", "entity", "value", "threshold"]
 
@@ -190,16 +191,25 @@ class AlertInputs:
         self.days = days or calendar.recent_days(self.as_of, 7)
         self.rules = rules or AlertRules()
 
+    @property
+    def since(self) -> dt.date:
+        """The earliest day that the checks of ``days`` look back to."""
+        return calendar.days_back(min(self.days), max(7, self.rules.ctr_decline_days + 1))
+
+    @property
+    def reach(self) -> int:
+        """Days of web events to read: ninety, or more when earlier days are checked."""
+        return max(90, (self.as_of - self.since).days)
+
     def enhanced(self) -> DataFrame:
-        t = self.t
-        return enhanced_roas(attribution_for(t, self.as_of), t.social_daily(), t.search_daily())
+        return enhanced_for(self.t, self.as_of, self.reach)
 
     def trends(self) -> DataFrame:
         t = self.t
         return roas_trends(true_roas(t.social_daily(), t.search_daily(), t.orders()))
 
     def funnel(self) -> DataFrame:
-        return web_funnel(self.t.raw("web_hits"), self.as_of)
+        return web_funnel(self.t.raw("web_hits"), self.as_of, self.reach)
 
     def seo(self) -> DataFrame:
         return seo_trends(self.t.organic(calendar.days_back(self.as_of, 28)), self.as_of)
@@ -212,8 +222,8 @@ class AlertInputs:
             alert_cpa_ceiling(enhanced, days, r),
             alert_spend_anomaly(self.trends(), days, r),
             alert_funnel_drop(self.funnel(), days, r),
-            alert_ctr_decline(t.social_daily(), days, r),
-            alert_keyword_waste(t.search_terms(), days, r),
+            alert_ctr_decline(t.social_daily(self.since), days, r),
+            alert_keyword_waste(t.search_terms(self.since), days, r),
             alert_quality_score(t.keywords(), r),
             alert_ranking_drop(self.seo(), r),
         ]
@@ -241,12 +251,12 @@ def alert_funnel_drop_at(spark: SparkSession, path: str, as_of=None) -> DataFram
 
 def alert_ctr_decline_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     a = AlertInputs(spark, path, as_of)
-    return alert_ctr_decline(a.t.social_daily(), a.days, a.rules)
+    return alert_ctr_decline(a.t.social_daily(a.since), a.days, a.rules)
 
 
 def alert_keyword_waste_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     a = AlertInputs(spark, path, as_of)
-    return alert_keyword_waste(a.t.search_terms(), a.days, a.rules)
+    return alert_keyword_waste(a.t.search_terms(a.since), a.days, a.rules)
 
 
 def alert_quality_score_at(spark: SparkSession, path: str) -> DataFrame:
@@ -259,9 +269,23 @@ def alert_ranking_drop_at(spark: SparkSession, path: str, as_of=None) -> DataFra
     return alert_ranking_drop(a.seo(), a.rules)
 
 
-def alert_feed_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    return alert_feed(AlertInputs(spark, path, as_of).checks())
+def store_alerts(feed: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
+    """Replaces the alerts of ``days``, and those without a day, in the stored
+    table, also when ``feed`` is empty. Returns the table."""
+    spark = feed.sparkSession
+    if table_exists(spark, table):
+        older = spark.read.schema(feed.schema).parquet(table).where(~_on_days("day", days))
+        feed = older.unionByName(feed)
+    with staged(feed) as rows:
+        rows.write.mode("overwrite").parquet(table)
+    return spark.read.schema(feed.schema).parquet(table)
+
+
+def alert_feed_at(spark: SparkSession, path: str, as_of=None, table: str | None = None) -> DataFrame:
+    """Runs all checks and stores their alerts in ``table`` (a new one by default)."""
+    inputs = AlertInputs(spark, path, as_of)
+    return store_alerts(alert_feed(inputs.checks()), table or new_table_path(spark, "alerts"), inputs.days)
 
 
 def alert_digest_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    return alert_digest(alert_feed_at(spark, path, as_of))
+    return alert_digest(alert_feed(AlertInputs(spark, path, as_of).checks()))

@@ -17,21 +17,21 @@ TEXT_LIMIT = 5000
 # Seller names that make an outbound link the preferred one.
 PREFERRED_SELLERS = ["rei.com", "backcountry", "moosejaw", "amazon.com"]
 
-# Section roles and the heading words that fill them, per content type; the
-# first heading containing one of the words wins.
-ROLE_KEYWORDS = {
+# What a section is for, by a pattern that its lower-case heading matches, per
+# kind of article about outdoor gear. The first matching section fills a role.
+ROLE_HEADINGS = {
     "review": {
-        "testing": ["test", "court", "on-court"],
-        "specs": ["spec", "build"],
-        "verdict": ["verdict"],
-        "pros": ["pros", "cons"],
-        "faq": ["faq", "frequently"],
+        "testing": "test|trail|in the field|hikers are saying",
+        "specs": "spec|weight|material|dimensions",
+        "verdict": "verdict|bottom line",
+        "pros": "we like|pros|strengths",
+        "faq": "faq|questions",
     },
     "comparison": {
-        "comparison": ["comparison", "side-by-side", "side by side"],
-        "testing": ["test"],
-        "verdict": ["verdict", "choose", "winner"],
-        "faq": ["faq", "frequently"],
+        "comparison": "compar|side.by.side|at a glance",
+        "testing": "test|trail|in the field",
+        "verdict": "verdict|which one|best pick",
+        "faq": "faq|questions",
     },
 }
 
@@ -55,7 +55,8 @@ def outbound_links(pages: DataFrame, own_domains: list[str] | None = None,
     to ``own_domains`` are not outbound."""
     preferred = preferred if preferred is not None else PREFERRED_SELLERS
     own = [d.lower() for d in (own_domains or [])]
-    links = F.regexp_extract_all(F.col("html"), F.lit(r"""href=["']([^"'#][^"']*)["']"""), 1)
+    anchors = F.regexp_extract_all(F.col("html"), F.lit(r"(?i)<a\s[^>]*>"), 0)
+    links = F.transform(anchors, lambda a: F.regexp_extract(a, r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)""", 1))
     page_host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z]+://)?([^/:?#]+)", 1))
 
     def outside(link: Column) -> Column:
@@ -100,20 +101,15 @@ def section_roles(sections: DataFrame, content_type: str = "review") -> DataFram
     """One row per page with the body filling each role. Reviews fall back to
     pros and cons for the verdict and append the FAQ to it; content types
     without rules join all bodies in page order."""
-    rules = ROLE_KEYWORDS.get(content_type)
+    rules = ROLE_HEADINGS.get(content_type)
     if rules is None:
         ordered = sections.groupBy("page_id").agg(
             F.array_sort(F.collect_list(F.struct("position", "body"))).alias("s"))
         return ordered.select("page_id", F.array_join(F.transform("s", lambda x: x["body"]), "\n")
                               .alias("body"))
     headed = sections.where(F.col("heading") != "")
-    picks = []
-    for role, words in rules.items():
-        hit = F.lit(False)
-        for w in words:
-            hit = hit | F.col("heading").contains(w)
-        picks.append(F.min_by(F.when(hit, F.col("body")), F.when(hit, F.col("position")))
-                     .alias(role))
+    picks = [F.min_by("body", F.when(F.col("heading").rlike(pattern), F.col("position"))).alias(role)
+             for role, pattern in rules.items()]
     roles = headed.groupBy("page_id").agg(*picks)
     intro = sections.where(F.col("heading") == "").select("page_id", F.col("body").alias("intro"))
     out = sections.select("page_id").distinct().join(intro, "page_id", "left") \
@@ -132,17 +128,23 @@ def _pages(spark: SparkSession, path: str) -> DataFrame:
     return Extracts(spark, path).raw("pages")
 
 
+def _posts(spark: SparkSession, path: str) -> DataFrame:
+    """The review site's posts and pages in the form of page documents."""
+    return Extracts(spark, path).raw("site_posts").select(
+        F.col("id").alias("page_id"), F.col("link").alias("url"), F.col("content.rendered").alias("html"))
+
+
 def page_text_at(spark: SparkSession, path: str) -> DataFrame:
     return page_text(_pages(spark, path))
 
 
 def outbound_links_at(spark: SparkSession, path: str) -> DataFrame:
-    return outbound_links(_pages(spark, path))
+    return outbound_links(_posts(spark, path))
 
 
 def page_sections_at(spark: SparkSession, path: str) -> DataFrame:
-    return page_sections(_pages(spark, path))
+    return page_sections(_posts(spark, path))
 
 
 def section_roles_at(spark: SparkSession, path: str, content_type: str = "review") -> DataFrame:
-    return section_roles(page_sections(_pages(spark, path)), content_type)
+    return section_roles(page_sections(_posts(spark, path)), content_type)

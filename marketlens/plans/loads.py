@@ -27,6 +27,28 @@ from marketlens.functions.exprs import (
 from marketlens.functions.urls import site_name, with_utm_columns
 from marketlens.operators.latest import latest_per_key
 from marketlens.sources.extracts import Extracts
+from marketlens.sources.writers import append_new, new_table_path, store_days, store_whole, stored
+
+# ---------------------------------------------------------------- scan windows
+
+def day_window(raw: DataFrame, column: str, since: dt.date | None,
+               until: dt.date | None = None) -> DataFrame:
+    """Rows whose yyyy-MM-dd text lies in [since, until]. The text comparison
+    reaches the Parquet scan, so a report over a few days reads only those."""
+    if since is not None:
+        raw = raw.where(F.col(column) >= since.isoformat())
+    if until is not None:
+        raw = raw.where(F.col(column) < (until + dt.timedelta(days=1)).isoformat())
+    return raw
+
+
+def pulled_since(raw: DataFrame, since: dt.date | None) -> DataFrame:
+    """Leaves out pulls from before ``since``: a pull cannot hold later days.
+    Two days of margin cover any time zone; callers still filter exactly."""
+    if since is None:
+        return raw
+    return raw.where(F.col("pulled_at") >= F.lit(since - dt.timedelta(days=2)).cast("timestamp"))
+
 
 # ---------------------------------------------------------------- shop orders
 
@@ -174,6 +196,7 @@ def web_events_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("ecommerce.transaction_id").alias("transaction_id"),
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
         "items",
+        F.md5(F.to_json(F.struct("*"))).alias("row_key"),
         usable.alias("_usable"),
     )
     events = typed.where(F.col("_usable")).drop("_usable")
@@ -380,7 +403,7 @@ def organic_since(raw: DataFrame, since: dt.date) -> DataFrame:
     """Settled organic rows with query_date on or after ``since``. The day
     filter runs before the settle so the shuffle only carries the window."""
     k = F.col("keys")
-    windowed = raw.where((F.size(k) >= 5) & (iso_date(k[0]) >= F.lit(since)))
+    windowed = pulled_since(raw, since).where((F.size(k) >= 5) & (iso_date(k[0]) >= F.lit(since)))
     return organic_table(windowed)
 
 
@@ -430,26 +453,29 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return self.x.raw(name)
 
-    def orders(self) -> DataFrame:
-        return self.x.memo("orders", lambda: orders_table(settled_order_rows(self.raw("shop_orders"))))
+    def orders(self, since: dt.date | None = None) -> DataFrame:
+        """Settled orders; with ``since``, all orders from that day on and some before it."""
+        return self.x.memo(f"orders:{since}", lambda: orders_table(
+            settled_order_rows(pulled_since(self.raw("shop_orders"), since))))
 
-    def orders_with_lines(self) -> DataFrame:
-        return self.x.memo(
-            "orders_with_lines",
-            lambda: orders_table(settled_order_rows(self.raw("shop_orders"), with_lines=True)),
-        )
+    def orders_with_lines(self, since: dt.date | None = None) -> DataFrame:
+        return self.x.memo(f"orders_with_lines:{since}", lambda: orders_table(
+            settled_order_rows(pulled_since(self.raw("shop_orders"), since), with_lines=True)))
 
-    def lines(self, keep: list[str] | None = None) -> DataFrame:
-        return lines_of(self.orders_with_lines(), keep)
+    def lines(self, keep: list[str] | None = None, since: dt.date | None = None) -> DataFrame:
+        return lines_of(self.orders_with_lines(since), keep)
 
-    def social_daily(self) -> DataFrame:
-        return self.x.memo("social_daily", lambda: social_daily_table(self.raw("social_ad_daily")))
+    def social_daily(self, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+        return self.x.memo(f"social_daily:{since}:{until}", lambda: social_daily_table(
+            day_window(self.raw("social_ad_daily"), "date_start", since, until)))
 
-    def search_daily(self) -> DataFrame:
-        return self.x.memo("search_daily", lambda: search_daily_table(self.raw("search_ad_daily")))
+    def search_daily(self, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+        return self.x.memo(f"search_daily:{since}:{until}", lambda: search_daily_table(
+            day_window(self.raw("search_ad_daily"), "segments_date", since, until)))
 
-    def search_terms(self) -> DataFrame:
-        return self.x.memo("search_terms", lambda: search_terms_table(self.raw("search_term_daily")))
+    def search_terms(self, since: dt.date | None = None) -> DataFrame:
+        return self.x.memo(f"search_terms:{since}", lambda: search_terms_table(
+            day_window(self.raw("search_term_daily"), "segments_date", since)))
 
     def keywords(self) -> DataFrame:
         return self.x.memo("keywords", lambda: keywords_table(self.raw("ad_keywords")))
@@ -487,51 +513,76 @@ class Tables:
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
-def load_shop_orders_at(spark, path: str) -> DataFrame:
-    """Settled, typed orders with campaign tags."""
-    return Tables.at(spark, path).orders().select(*ORDER_COLUMNS)
+# Each load settles one extract, writes its table below the folder ``tables``
+# (a new one by default) and returns the stored table.
+
+def _place(spark, tables: str | None, name: str) -> str:
+    return f"{tables}/{name}" if tables else new_table_path(spark, name)
+
+
+def load_shop_orders_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
+    """Settled, typed orders with campaign tags; restates the days of the window."""
+    rows = Tables.at(spark, path).orders().select(*ORDER_COLUMNS)
+    return store_days(rows, _place(spark, tables, "orders"), "order_date", start, end)
 
 
-def load_order_lines_at(spark, path: str) -> DataFrame:
+def load_order_lines_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                        end: dt.date | None = None) -> DataFrame:
     """One typed row per line of each order's settled pull."""
-    return Tables.at(spark, path).lines().select(*LINE_COLUMNS)
+    rows = Tables.at(spark, path).lines().select(*LINE_COLUMNS)
+    return store_days(rows, _place(spark, tables, "order_lines"), "order_date", start, end)
 
 
-def load_catalog_at(spark, path: str) -> DataFrame:
-    """The variant table of the catalog extract."""
-    return Tables.at(spark, path).variants()
+def load_catalog_at(spark, path: str, tables: str | None = None) -> DataFrame:
+    """Replaces the product and the variant table; returns the variants."""
+    t = Tables.at(spark, path)
+    store_whole(t.products(), _place(spark, tables, "products"))
+    return store_whole(t.variants(), _place(spark, tables, "variants"))
 
 
-def load_social_ads_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).social_ads()
+def load_social_ads_at(spark, path: str, tables: str | None = None) -> DataFrame:
+    return store_whole(Tables.at(spark, path).social_ads(), _place(spark, tables, "social_ads"))
 
 
-def load_social_creatives_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).creatives()
+def load_social_creatives_at(spark, path: str, tables: str | None = None) -> DataFrame:
+    return store_whole(Tables.at(spark, path).creatives(), _place(spark, tables, "social_creatives"))
 
 
-def load_social_daily_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).social_daily().select(*SOCIAL_DAILY_COLUMNS)
+def load_social_daily_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    rows = Tables.at(spark, path).social_daily().select(*SOCIAL_DAILY_COLUMNS)
+    return store_days(rows, _place(spark, tables, "social_daily"), "date_start", start, end)
 
 
-def load_search_daily_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).search_daily()
+def load_search_daily_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    rows = Tables.at(spark, path).search_daily()
+    return store_days(rows, _place(spark, tables, "search_daily"), "date_start", start, end)
 
 
-def load_search_terms_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).search_terms()
+def load_search_terms_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    rows = Tables.at(spark, path).search_terms()
+    return store_days(rows, _place(spark, tables, "search_terms"), "date_start", start, end)
 
 
-def load_keywords_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).keywords()
+def load_keywords_at(spark, path: str, tables: str | None = None) -> DataFrame:
+    return store_whole(Tables.at(spark, path).keywords(), _place(spark, tables, "keywords"))
 
 
-def load_organic_search_at(spark, path: str) -> DataFrame:
-    return Tables.at(spark, path).organic()
+def load_organic_search_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                           end: dt.date | None = None) -> DataFrame:
+    rows = Tables.at(spark, path).organic()
+    return store_days(rows, _place(spark, tables, "organic_search"), "query_date", start, end)
 
 
-def load_web_events_at(spark, path: str) -> DataFrame:
-    """Distinct, usable events; the quarantined rows are the second frame of
-    ``web_events_split``."""
-    events, _ = web_events_split(Tables.at(spark, path).raw("web_hits"))
-    return events.select(*WEB_EVENT_COLUMNS)
+def load_web_events_at(spark, path: str, tables: str | None = None) -> DataFrame:
+    """Adds distinct, usable events to their own days, late ones too, and the
+    unusable rows to a table apart. Rows stored before are not added again."""
+    events, quarantine = web_events_split(Tables.at(spark, path).raw("web_hits"))
+    table = _place(spark, tables, "web_events")
+    append_new(events, table, "event_day", "row_key")
+    append_new(quarantine.withColumn("load_day", F.to_date("event_time")),
+               _place(spark, tables, "web_events_unusable"), "load_day", "row_key")
+    return stored(spark, table, events).select(*WEB_EVENT_COLUMNS)

@@ -281,9 +281,9 @@ def _as_of(t: Tables, as_of) -> dt.date:
     return calendar.to_date(as_of) or t.as_of()
 
 
-def profitability_for(t: Tables) -> DataFrame:
-    return t.x.memo("profitability",
-                    lambda: product_profitability(t.lines(_LINE_KEEP), t.sku_costs()))
+def profitability_for(t: Tables, since: dt.date | None = None) -> DataFrame:
+    return t.x.memo(f"profitability:{since}", lambda: product_profitability(
+        t.lines(_LINE_KEEP, since), t.sku_costs()))
 
 
 def product_performance_at(spark: SparkSession, path: str) -> DataFrame:
@@ -297,12 +297,14 @@ def product_profitability_at(spark: SparkSession, path: str) -> DataFrame:
 
 def sku_profit_ranking_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return sku_profit_ranking(profitability_for(t), _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    return sku_profit_ranking(profitability_for(t, calendar.days_back(as_of, 30)), as_of)
 
 
 def product_margins_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return product_margins(profitability_for(t), _as_of(t, as_of))
+    as_of = _as_of(t, as_of)
+    return product_margins(profitability_for(t, calendar.days_back(as_of, 30)), as_of)
 
 
 def sku_sales_at(spark: SparkSession, path: str) -> DataFrame:
@@ -348,7 +350,7 @@ def weekly_spend_revenue_at(spark: SparkSession, path: str, as_of=None) -> DataF
 def channel_efficiency_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
     as_of = _as_of(t, as_of)
-    return channel_efficiency(channel_summary_for(t, as_of), as_of)
+    return channel_efficiency(channel_summary_for(t, as_of, calendar.days_back(as_of, 30)), as_of)
 
 
 def product_lookup_at(spark: SparkSession, path: str, term: str | None = None,

@@ -259,9 +259,15 @@ def _as_of(t: Tables, as_of) -> dt.date:
     return calendar.to_date(as_of) or t.as_of()
 
 
-def attribution_for(t: Tables, as_of: dt.date) -> DataFrame:
-    return t.x.memo(f"attribution:{as_of}",
-                    lambda: event_attribution(t.raw("web_hits"), t.orders(), as_of))
+def attribution_for(t: Tables, as_of: dt.date, days: int = 90) -> DataFrame:
+    return t.x.memo(f"attribution:{as_of}:{days}",
+                    lambda: event_attribution(t.raw("web_hits"), t.orders(), as_of, days))
+
+
+def enhanced_for(t: Tables, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Tracked revenue of the window; ad facts are read for its days only."""
+    since = calendar.days_back(as_of, days)
+    return enhanced_roas(attribution_for(t, as_of, days), t.social_daily(since), t.search_daily(since))
 
 
 def event_attribution_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -271,7 +277,7 @@ def event_attribution_at(spark: SparkSession, path: str, as_of=None) -> DataFram
 
 def enhanced_roas_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables.at(spark, path)
-    return enhanced_roas(attribution_for(t, _as_of(t, as_of)), t.social_daily(), t.search_daily())
+    return enhanced_for(t, _as_of(t, as_of))
 
 
 def web_funnel_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -284,9 +290,11 @@ def product_insights_at(spark: SparkSession, path: str, as_of=None) -> DataFrame
     return product_insights(t.raw("web_hits"), _as_of(t, as_of))
 
 
-def channel_summary_for(t: Tables, as_of: dt.date) -> DataFrame:
-    return t.x.memo(f"channel_summary:{as_of}", lambda: channel_summary(
-        t.social_daily(), t.search_daily(), attribution_for(t, as_of)))
+def channel_summary_for(t: Tables, as_of: dt.date, since: dt.date | None = None) -> DataFrame:
+    """Daily channel rows; callers that report from ``since`` on pass it, so
+    older ad facts are not read."""
+    return t.x.memo(f"channel_summary:{as_of}:{since}", lambda: channel_summary(
+        t.social_daily(since), t.search_daily(since), attribution_for(t, as_of)))
 
 
 def channel_summary_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:

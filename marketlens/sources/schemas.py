@@ -82,4 +82,33 @@ EXTRACT_SCHEMAS: dict[str, str] = {
     ),
     "sku_costs": "sku string, cogs double",
     "pages": "page_id bigint, url string, html string",
+    "site_posts": (
+        "id bigint, type string, status string, slug string, link string, date string, "
+        "title struct<rendered: string>, content struct<rendered: string>, "
+        "meta struct<seo_title: string, seo_description: string>, "
+        "head struct<title: string, description: string>, pulled_at timestamp"
+    ),
+    "shop_articles": (
+        "id bigint, title string, handle string, body_html string, created_at string, "
+        "published_at string, pulled_at timestamp"
+    ),
+    "landed_texts": (
+        "text_id bigint, job string, run_id bigint, target_keyword string, content_type string, "
+        "site string, text string, saved_at timestamp"
+    ),
+    "shop_customers": (
+        "id bigint, email string, orders_count bigint, total_spent string, created_at string, "
+        "updated_at string, state string, accepts_marketing boolean, "
+        "default_address struct<city: string, province: string, country: string>, tags string, "
+        "pulled_at timestamp"
+    ),
+    "ad_objects": (
+        "id bigint, kind string, status string, name string, campaign_id bigint, "
+        "channel_type string, bidding_strategy_type string, budget_id bigint, amount_micros bigint, "
+        "type string, cpc_bid_micros bigint, ad_group_id bigint, ad_id bigint, asset_type string, "
+        "asset_text string, performance_label string, objective string, daily_budget string, "
+        "lifetime_budget string, targeting struct<geo_locations: struct<countries: array<string>>>, "
+        "optimization_goal string, billing_event string, created_time string, updated_time string, "
+        "pulled_at timestamp"
+    ),
 }

@@ -8,6 +8,9 @@ read the very table it rewrites. A daily reload replaces only the day
 partitions of its window (dynamic partition overwrite); the whole table is
 rewritten only when a reload empties a day that held rows.
 
+Event tables only grow: ``append_new`` adds the rows that their days do not
+hold yet, so late rows reach their own day and a replay adds nothing.
+
 Writers remove nothing but the staging folders they created themselves.
 """
 
@@ -15,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,29 +72,36 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return n
 
 
-def _overwrite_from_stage(df: DataFrame, path: str, partition_by: Sequence[str],
-                          dynamic: bool) -> None:
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once and read back from a staging folder, so that it can
+    be counted and written, also over a table that it was read from."""
     spark = df.sparkSession
     stage = _new_stage(spark)
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-        staged = spark.read.parquet(stage)
-        writer = staged.write.mode("overwrite").partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        df.write.parquet(stage)
+        yield spark.read.schema(df.schema).parquet(stage)
     finally:
         _drop_stage(spark, stage)
 
 
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
+           dynamic: bool = False) -> None:
+    if partition_by:
+        # Few files per partition; adaptive execution splits the large ones.
+        rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static") \
+        .partitionBy(*partition_by).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   required: Sequence[str] = ()) -> int:
     """Replace all rows. An empty input keeps the old rows."""
-    df = require_filled(df, required)
-    if df.isEmpty():
-        return 0
-    _overwrite_from_stage(df, path, partition_by, dynamic=False)
-    return df.sparkSession.read.parquet(path).count()
+    with staged(require_filled(df, required)) as rows:
+        n = rows.count()
+        if n:
+            _write(rows, path, partition_by)
+    return n
 
 
 def _scope_match(scope: Mapping[str, object] | None) -> Column:
@@ -108,27 +119,84 @@ def restate_window(df: DataFrame, path: str, date_col: str, start: dt.date, end:
     ``df`` outside the window or scope are rejected and returned, never
     written. An empty input changes nothing; rerunning the same input gives
     the same table. Returns (rows written, rejected rows)."""
-    spark = df.sparkSession
     in_window = F.col(date_col).between(F.lit(start), F.lit(end))
     wanted = in_window & _scope_match(scope)
-    new = require_filled(df.where(wanted), required)
     rejects = df.where(~F.coalesce(wanted, F.lit(False)))
-    if new.isEmpty():
-        return 0, rejects
+    with staged(require_filled(df.where(wanted), required)) as new:
+        return _put_window(new, path, date_col, in_window, scope), rejects
+
+
+def _put_window(new: DataFrame, path: str, date_col: str, in_window: Column,
+                scope: Mapping[str, object] | None) -> int:
+    """Write staged rows of one window over the rows the table holds for it."""
+    spark = new.sparkSession
+    n = new.count()
+    if n == 0:
+        return 0
     if not table_exists(spark, path):
-        new.write.mode("overwrite").partitionBy(date_col).parquet(path)
-        return new.count(), rejects
+        _write(new, path, [date_col])
+        return n
     old = spark.read.parquet(path)
-    survivors = old.where(in_window & ~F.coalesce(_scope_match(scope), F.lit(False)))
-    window_rows = survivors.unionByName(new.select(*old.columns))
+    window_rows = new.select(*old.columns)
+    if scope:
+        survivors = old.where(in_window & ~F.coalesce(_scope_match(scope), F.lit(False)))
+        window_rows = survivors.unionByName(window_rows)
     emptied = old.where(in_window).select(date_col).distinct() \
         .join(window_rows.select(date_col).distinct(), date_col, "left_anti")
-    if emptied.isEmpty():
-        _overwrite_from_stage(window_rows, path, [date_col], dynamic=True)
+    whole = not emptied.isEmpty()
+    if whole:
+        window_rows = old.where(~F.coalesce(in_window, F.lit(False))).unionByName(window_rows)
+    if whole or scope:
+        with staged(window_rows) as rows:
+            _write(rows, path, [date_col], dynamic=not whole)
     else:
-        rest = old.where(~F.coalesce(in_window, F.lit(False)))
-        _overwrite_from_stage(rest.unionByName(window_rows), path, [date_col], dynamic=False)
-    return new.count(), rejects
+        _write(window_rows, path, [date_col], dynamic=True)
+    return n
+
+
+def append_new(df: DataFrame, path: str, date_col: str, key: str) -> int:
+    """Append the rows whose ``key`` their day does not hold yet."""
+    spark = df.sparkSession
+    with staged(df) as rows:
+        if table_exists(spark, path):
+            known = spark.read.parquet(path).select(date_col, key)
+            days = F.broadcast(rows.select(date_col).distinct())  # a row per day at most
+            rows = rows.join(known.join(days, date_col, "left_semi"), [date_col, key], "left_anti")
+        n = rows.count()
+        if n:
+            _write(rows, path, [date_col], mode="append")
+    return n
+
+
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh place under the checkpoint folder for a table that was given none."""
+    return scratch_path(spark, f"tables-{uuid.uuid4().hex}/{name}")
+
+
+def store_days(df: DataFrame, path: str, date_col: str, start: dt.date | None = None,
+               end: dt.date | None = None) -> DataFrame:
+    """Restate the days from ``start`` to ``end`` (default: the days that ``df``
+    spans) and return the stored table with the columns of ``df``."""
+    spark = df.sparkSession
+    with staged(df) as rows:
+        first, last = rows.agg(F.min(date_col), F.max(date_col)).first()
+        if first is not None:
+            in_window = F.col(date_col).between(F.lit(start or first), F.lit(end or last))
+            _put_window(rows.where(in_window), path, date_col, in_window, None)
+    return stored(spark, path, df)
+
+
+def store_whole(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table and return it; an empty ``df`` keeps the old rows."""
+    replace_table(df, path)
+    return stored(df.sparkSession, path, df)
+
+
+def stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``; empty while nothing was stored."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def update_by_key(path: str, changes: DataFrame, key: Sequence[str],
@@ -158,4 +226,5 @@ def write_updates(path: str, changes: DataFrame, key: Sequence[str],
                   partition_by: Sequence[str] = ()) -> None:
     """Apply ``changes`` by key and write the table back (staged)."""
     updated = update_by_key(path, changes, key, partition_by)
-    _overwrite_from_stage(updated, path, partition_by, dynamic=False)
+    with staged(updated) as rows:
+        _write(rows, path, partition_by)

@@ -26,3 +26,10 @@ def test_plan_stays_in_the_jvm(spark, small, name):
 def test_event_window_is_pushed_to_the_scan(spark, small):
     plan = _plan(web.web_funnel_at(spark, small))
     assert "PushedFilters" in plan and "GreaterThanOrEqual(event_date" in plan
+
+
+@pytest.mark.parametrize("name, column", [
+    ("top_ads_daily", "date_start"), ("top_ads_daily", "segments_date"), ("recent_terms", "segments_date"),
+    ("sku_profit_ranking", "pulled_at"), ("top_pages", "pulled_at")])
+def test_report_window_is_pushed_to_the_scan(spark, small, name, column):
+    assert f"GreaterThanOrEqual({column}" in _plan(JOBS[name][0](spark, small))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens.plans import alerts
 from marketlens.plans.loads import Tables
 from marketlens.plans.web import funnel_from
 from marketlens.sources.schemas import EXTRACT_SCHEMAS
@@ -76,3 +77,10 @@ def test_alert_days_cover_lookback():
     import datetime as dt
     days = jobs.alert_days_for([dt.date(2025, 1, 1)], lookback=2, last=dt.date(2025, 1, 2))
     assert days == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+
+
+def test_streamed_alerts_equal_the_feed_on_its_days(spark, small):
+    feed = alerts.alert_feed_at(spark, small)
+    days = {r["day"] for r in feed.select("day").distinct().collect()} | {None}
+    streamed = [tuple(r) for r in jobs.stream_alerts_at(spark, small).collect() if r["day"] in days]
+    assert sorted(map(repr, streamed)) == sorted(repr(tuple(r)) for r in feed.collect())

@@ -63,3 +63,27 @@ def test_update_by_key_ignores_unknown_keys(spark):
     changes = spark.createDataFrame([(2, "approved"), (3, "rejected")], "id long, status string")
     out = sorted(tuple(r) for r in writers.apply_changes(table, changes, ["id"]).collect())
     assert out == [(1, "proposed"), (2, "approved")]
+
+
+def test_late_rows_reach_their_day_and_a_replay_adds_nothing(spark, scratch):
+    path = f"{scratch}/events"
+    rows = lambda *data: spark.createDataFrame(data, "day date, row_key string")
+    writers.append_new(rows((D(2025, 1, 2), "a")), path, "day", "row_key")
+    late = rows((D(2025, 1, 1), "b"), (D(2025, 1, 2), "a"), (D(2025, 1, 2), "c"))
+    assert [writers.append_new(late, path, "day", "row_key") for _ in range(2)] == [2, 0]
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_stored_days_are_restated_and_an_empty_extract_changes_nothing(spark, scratch):
+    path = f"{scratch}/facts"
+    writers.store_days(_rows(spark, [(D(2025, 1, 1), "a", 1), (D(2025, 1, 2), "a", 2)]), path, "day")
+    writers.store_days(_rows(spark, []), path, "day")
+    again = _rows(spark, [(D(2025, 1, 2), "a", 5), (D(2025, 1, 3), "a", 6)])
+    stored = writers.store_days(again, path, "day", D(2025, 1, 2), D(2025, 1, 2))
+    assert sorted(tuple(r) for r in stored.collect()) == [(D(2025, 1, 1), "a", 1), (D(2025, 1, 2), "a", 5)]
+
+
+def test_an_empty_snapshot_keeps_the_old_rows(spark, scratch):
+    path = f"{scratch}/snapshot"
+    writers.store_whole(_rows(spark, [(D(2025, 1, 1), "a", 1)]), path)
+    assert writers.store_whole(_rows(spark, []), path).count() == 1
