@@ -1,9 +1,17 @@
 """Public licence texts and the notices that name a licence.
 
-Each text begins with its title and an empty line; the scan also knows it
-without them. Copyright lines are left out, since the scan drops them.
+Short texts stand here, long ones in ``licence_files``, each named after its
+licence. Each text begins with its title and an empty line, but for the
+Unlicense, which has no title. Copyright lines of the short texts are left out,
+since the scan drops them.
+
+Not known as whole texts: AGPL, EPL 2.0, and the Creative Commons licences
+other than CC0 1.0 and CC BY-SA 4.0.
 """
 
+import re
+from importlib.resources import files
+
 TEXTS = {
     "MIT": """MIT License
 
@@ -59,6 +67,44 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
 CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "BSD-3-Clause": """BSD 3-Clause License
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "0BSD": """Zero-Clause BSD
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR
+OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.""",
     "Zlib": """zlib License
 
 This software is provided 'as-is', without any express or implied warranty. In
@@ -79,6 +125,24 @@ subject to the following restrictions:
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+TEXTS |= {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+          for f in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+
+#: Other titles that copies of a text carry.
+TITLES = {"MIT": ("The MIT License", "The MIT License (MIT)", "MIT License (MIT)"), "BSD-3-Clause": ("BSD License", "The 3-Clause BSD License", "New BSD License"),
+          "BSD-2-Clause": ("The 2-Clause BSD License", "Simplified BSD License"), "ISC": ("The ISC License",), "Zlib": ("The zlib License",)}
+
+#: Where the terms may begin, after a title or preface, and where they may end, before an appendix.
+BEGINS = re.compile(r"\A.*?\n\n|changing it is not allowed\.\n|^={60,}\n", re.M | re.S)
+ENDS = re.compile(r"^ *(?:END OF TERMS AND CONDITIONS|(?=EXHIBIT A\b|ADDENDUM:|For more information, please refer|={60,}$))", re.M | re.I)
+
+
+def extents(text: str) -> list[tuple[int, int]]:
+    """First character and length of each part of a licence text that stands for the whole."""
+    begins = {0, *(m.end() for m in BEGINS.finditer(text))}
+    ends = {len(text), *(m.end() for m in ENDS.finditer(text)), *(m.start() for m in ENDS.finditer(text))}
+    return sorted((b, e - b) for b in begins for e in ends if 2 * (e - b) > len(text))
+
 
 NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",

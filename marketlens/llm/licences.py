@@ -16,13 +16,18 @@ that id; an empty table gives an empty result. Other columns are never read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.licence_texts import NOTICES, TEXTS
+from marketlens.llm.licence_texts import NOTICES, TEXTS, TITLES, extents
 
-#: Lines that state who holds a copyright, unlike sentences about "the copyright notice".
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n(©]*(copyright(?! *(notice|holder|owner|law|statement))\b|\(c\)|©|all rights reserved).*$"
+#: Lines that state who holds a copyright, unlike sentences that speak of copyright and list items marked (c).
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}\n(©]*(copyright(?! *(notice|holder|owner|law|statement|disclaimer|doctrine|interest|treaty|rights|permission|able|ed *(\p{L}|$)|s for|the (software|library),|--)"
+    r"| *(licen[cs]e|line|and|or|on|if|of|are|also|like|more|those|then|including|resulting|patent)\b| *[.,;\"')]+ *(\p{L}|$)| *$)"
+    r"|\(c\)(?! *(you must|the licen[cs]es granted|representations|under patent))|©|all rights reserved).*$")
 
 #: Accepted spellings and the one that stands for them, applied to lower-case words.
 SPELLINGS = (
@@ -36,6 +41,15 @@ SPELLINGS = (
     (r"(?<=[a-z]{2})our\b", "or"),
 )
 
+#: Names and addresses that differ between copies of one licence, applied to whole texts.
+HOLDERS = (
+    (r"neither the names? of .{1,100}? nor the names? of (its |their |any |other )*contributors", "neither the holder nor contributors"),
+    (r"provided by .{1,100}? as is\b", "provided by the holder as is"),
+    (r"in no event shall .{1,100}? be liable", "in no event shall the holder be liable"),
+    (r"everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed", " "),
+    (r"(675 mass ave|59 temple place|51 franklin st)(reet)?( suite 330| fifth floor)? (boston|cambridge) ma [0-9 ]+(usa)?|http fsf org", " "),
+)
+
 
 def normalised(text: Column) -> Column:
     """The text in lower-case words parted by one space, line by line, without copyright lines."""
@@ -47,15 +61,23 @@ def normalised(text: Column) -> Column:
 
 
 def _whole(lines: Column) -> Column:
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    text = F.regexp_replace(lines, r"\s+", " ")
+    for pattern, name in HOLDERS:
+        text = F.regexp_replace(text, pattern, name)
+    return F.trim(F.regexp_replace(text, " +", " "))
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
     """``licence`` and ``text`` of the licences and notices that come with this package."""
-    rows = [(name, text) for name, text in TEXTS.items()]
-    rows += [(name, text.split("\n", 2)[2]) for name, text in TEXTS.items()]
-    rows += [(name, text) for name, texts in NOTICES.items() for text in texts]
-    return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(n).alias("licence"), F.lit(t).alias("text")) for n, t in rows])))
+    texts = [*TEXTS.items(), *((name, title + TEXTS[name][TEXTS[name].index("\n"):]) for name, titles in TITLES.items() for title in titles)]
+    rows = [(name, text, extents(text)) for name, text in texts]
+    rows += [(name, plain, extents(plain)) for name, text in texts if (plain := re.sub(r"(?m)^\d\. ", "", text)) != text]
+    rows += [(name, text, [(0, len(text))]) for name, texts in NOTICES.items() for text in texts]
+    known = F.array(*[F.struct(
+        F.lit(name).alias("licence"), F.lit(text).alias("text"),
+        F.expr("array(" + ",".join(f"named_struct('begin', {b + 1}, 'size', {n})" for b, n in parts) + ")").alias("parts")) for name, text, parts in rows])
+    return spark.range(1).select(F.inline(known)).select("licence", "text", F.explode("parts").alias("part")) \
+        .select("licence", F.substring("text", F.col("part.begin"), F.col("part.size")).alias("text"))
 
 
 def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,6 +54,18 @@ def test_licences_are_found_whatever_case_signs_and_holder(spark):
     assert found == {1: name, 2: name} | {i: None for i, _ in rows[2:]}
 
 
+def test_whole_texts_of_common_licences_are_known_in_any_wrapping(spark):
+    wanted = ["Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = [(name, TEXTS[name]) for name in wanted]
+    texts += [(name, "\n\n".join(" ".join(p.split()) for p in text.split("\n\n"))) for name, text in texts if "GPL" not in name]
+    texts.append(("Apache-2.0", TEXTS["Apache-2.0"].split("   END OF TERMS")[0]))
+    texts.append(("GPL-2.0", TEXTS["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")))
+    texts.append(("BSD-3-Clause", TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Some Lab nor").replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ")))
+    docs = documents(spark, [*((i, text) for i, (_, text) in enumerate(texts)), (99, TEXTS["GPL-3.0"][:20000])])
+    found = {r["doc_id"]: r["text_licence"] for r in licence_matches(docs, known_texts(spark)).collect()}
+    assert found == dict(enumerate(name for name, _ in texts)) | {99: None}
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="sidebar">Popular</div>
         <article><h1>A  walk</h1><p>It was <b>cold</b> &amp; bright
