@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.row_keys import ROW_KEY, with_row_key
 from marketlens.llm.words import ALPHANUMERIC, LOWER, Words, text_slices
 
 WINDOW = 10
@@ -134,9 +135,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents in which no benchmark window occurs."""
-    hit = benchmark_hits(docs, benchmark, id_col, text_col).where(F.size("spans") > 0) \
-        .select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+    rows = with_row_key(docs, id_col, text_col)
+    hit = benchmark_hits(rows, benchmark, ROW_KEY, text_col).where(F.size("spans") > 0) \
+        .select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(hit, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def cut_spans(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.row_keys import ROW_KEY, with_row_key
 from marketlens.llm.words import text_slices
 
 PER_LANGUAGE = 500
@@ -165,8 +166,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 def keep_identified(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents whose language the model recognises."""
-    rejected = identify(docs, model, id_col, text_col).where("rejected").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(rejected, id_col, "left_anti").select(*docs.columns)
+    rows = with_row_key(docs, id_col, text_col)
+    rejected = identify(rows, model, ROW_KEY, text_col).where("rejected").select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def set_aside(id_col: str, parts: int, part: int) -> Column:

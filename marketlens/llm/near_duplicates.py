@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import components
+from marketlens.llm.row_keys import ROW_KEY
 from marketlens.llm.words import SPACED, Words, mix, text_slices
 from marketlens.session import ensure_checkpoint_dir
 
@@ -267,10 +268,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    dropped = near_duplicate_groups(docs, id_col, text_col, percent).where("doc_id <> component_id") \
-        .select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest
+    id. A document without an id stays only if none of its group has one; rows
+    without an id that have the same text count as repeated rows."""
+    own = F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(F.xxhash64(text_col), 2).bitwiseOR(F.lit(1 << 62)))
+    rows = docs.withColumn(ROW_KEY, own)
+    dropped = near_duplicate_groups(rows, ROW_KEY, text_col, percent).where("doc_id <> component_id") \
+        .select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def near_duplicates_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,14 @@ def test_near_duplicates_keep_one_document_of_each_group(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_an_id_are_dropped_too(spark):
+    text, other = words(200, 1), words(200, 2)
+    docs = documents(spark, [(5, text), (None, text + " more"), (None, other), (None, other + " more"), (None, words(200, 3)), (None, None)])
+    kept = [(r["doc_id"], r["text"]) for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and (5, text) in kept and (None, words(200, 3)) in kept and (None, None) in kept
+    assert sum((None, t) in kept for t in (other, other + " more")) == 1
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -27,6 +27,14 @@ def test_language_of_unseen_texts_and_rejection(spark):
     assert {r["language"] for r in language_id.identify(labelled, untrained).collect()} == {"und"}
 
 
+def test_rejected_texts_are_dropped_whatever_their_id(spark):
+    labelled = spark.createDataFrame([(i, prose(lang, i), lang) for i, lang in enumerate(sorted(SYLLABLES) * 50)], "doc_id long, text string, lang string")
+    good = prose("aa", 500)
+    docs = documents(spark, [(1, good), (1, "12 34"), (None, good), (None, "12 34"), (None, None)])
+    kept = language_id.keep_identified(docs, language_id.fit(labelled)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, good), (1, good)]
+
+
 def test_toxicity_of_unseen_texts(spark):
     def text(i: int) -> str:  # the insults are made up
         own = words(60, i).split()

@@ -47,6 +47,13 @@ def test_benchmark_hits_match_brute_force_in_one_block_and_in_many(spark, monkey
     assert all(not brute_force(r["text"])[1] for r in cut.collect())
 
 
+def test_contaminated_texts_are_dropped_whatever_their_id(spark):
+    items = spark.createDataFrame(ITEMS, "item_id string, text string")
+    docs = documents(spark, [(1, words(50, 1)), (1, ITEMS[0][1]), (None, words(50, 2)), (None, ITEMS[0][1]), (None, None)])
+    kept = decontaminate.drop_contaminated(docs, items).collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(1, words(50, 1)), (0, words(50, 2)), (0, "")])
+
+
 def test_licences_are_found_whatever_case_signs_and_holder(spark):
     name, text = next(iter(TEXTS.items()))
     rows = [(1, text), (2, "Copyright (c) 2020 Somebody Else\n" + text.upper().replace(",", " ,")), (3, text + " and more"), *[r for r in ODD if r[0]]]
