@@ -6,8 +6,9 @@ each hit against the item's own words. Documents are only read, never shuffled.
 
 The set sent out is bounded: items are taken in blocks of at most
 ``BLOCK_BYTES`` of text (an item never spans blocks), each block scans all
-documents, and the findings of the blocks are combined per document. A
-benchmark of any size is so handled whole.
+documents, and the findings of the blocks are combined per id and text. A
+benchmark of any size is so handled whole, and each row of the documents gives
+one row, whatever the number of blocks.
 
 Defined cases: a document or item without words (null, empty, only signs) has
 no windows and hits nothing; an item shorter than a window is one window of
@@ -33,7 +34,7 @@ BLOCK_BYTES = 4 << 20
 _LOWER = bytes(LOWER)
 _FILTER_BITS = 20
 
-_FOUND = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+_FOUND = "doc_id long, row_key long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
 class WindowSet:
@@ -74,7 +75,7 @@ class WindowSet:
 
 def _scanner(windows: WindowSet) -> Callable:
     schema = pa.schema([
-        ("doc_id", pa.int64()), ("n_words", pa.int64()),
+        ("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_words", pa.int64()),
         ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +93,8 @@ def _scanner(windows: WindowSet) -> Callable:
                     spans[doc].append({"start": begin, "end": end})
             n = range(len(texts))
             yield pa.RecordBatch.from_arrays([
-                rows.column(0), pa.array(np.diff(words.first)), pa.array([spans.get(i, []) for i in n], schema.field(2).type),
-                pa.array([sorted(windows.ids[k] for k in items.get(i, ())) for i in n], schema.field(3).type)], schema=schema)
+                rows.column(0), rows.column(2), pa.array(np.diff(words.first)), pa.array([spans.get(i, []) for i in n], schema.field("spans").type),
+                pa.array([sorted(windows.ids[k] for k in items.get(i, ())) for i in n], schema.field("items").type)], schema=schema)
 
     return scan
 
@@ -115,22 +116,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
                    item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """Per document: its number of words, the word ranges that repeat benchmark
     windows (``spans``, from zero, end exclusive, merged) and the items found."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = with_row_key(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
     found = [texts.mapInArrow(_scanner(WindowSet(block, window)), _FOUND)
              for block in _item_blocks(benchmark, item_id, item_text)]
     if len(found) == 1:
-        return found[0].withColumn("items", F.array_sort(F.array_distinct("items")))
+        return found[0].drop("row_key").withColumn("items", F.array_sort(F.array_distinct("items")))
     parts = found[0]
     for more in found[1:]:
         parts = parts.unionByName(more)
-    merged = """aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start:bigint,end:bigint>>),
+    merged = """aggregate(array_sort(flatten(collect_set(spans))), cast(array() as array<struct<start:bigint,end:bigint>>),
         (done, s) -> if(size(done) > 0 and s.start <= element_at(done, -1).end,
             concat(slice(done, 1, size(done) - 1),
                    array(named_struct('start', element_at(done, -1).start, 'end', greatest(s.end, element_at(done, -1).end)))),
             concat(done, array(s))))"""
-    return parts.groupBy("doc_id").agg(
+    # Rows of one id and text have equal findings: they are merged once and given out as often as there are rows.
+    return parts.groupBy("doc_id", "row_key").agg(
         F.max("n_words").alias("n_words"), F.expr(merged).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.expr(f"explode(sequence(1, count(*) div {len(found)}))").alias("copy")).drop("row_key", "copy")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

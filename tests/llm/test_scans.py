@@ -47,6 +47,17 @@ def test_benchmark_hits_match_brute_force_in_one_block_and_in_many(spark, monkey
     assert all(not brute_force(r["text"])[1] for r in cut.collect())
 
 
+def test_each_row_gives_a_row_for_any_number_of_blocks(spark, monkeypatch):
+    q1, q3 = ITEMS[0][1], ITEMS[2][1]
+    docs = documents(spark, [(1, q1), (1, q1), (1, "a b " + q3), (None, q1), (None, words(9, 5) + " " + q3), (None, None), (None, None)])
+    items = spark.createDataFrame(ITEMS, "item_id string, text string")
+    found = []
+    for size in (decontaminate.BLOCK_BYTES, 50):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+        found.append(sorted(map(str, decontaminate.benchmark_hits(docs, items).collect())))
+    assert found[0] == found[1] and len(found[0]) == 7
+
+
 def test_contaminated_texts_are_dropped_whatever_their_id(spark):
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     docs = documents(spark, [(1, words(50, 1)), (1, ITEMS[0][1]), (None, words(50, 2)), (None, ITEMS[0][1]), (None, None)])
