@@ -22,8 +22,10 @@ from marketlens.plans.ads import roas_trends, true_roas
 from marketlens.plans.loads import Tables
 from marketlens.plans.search import seo_trends
 from marketlens.plans.web import enhanced_for, web_funnel
-from marketlens.sources.writers import new_table_path, staged, table_exists
+from marketlens.sources.writers import new_table_path, replace_partitions, staged, stored
 
+#: The places of the checks on the current state (quality scores, rankings) in the feed.
+STANDING_CHECKS = (7, 8)
 ALERT_COLUMNS = ["alert_type", "severity", "day", "entity", "value", "threshold"]
 
 
@@ -269,22 +271,21 @@ def alert_ranking_drop_at(spark: SparkSession, path: str, as_of=None) -> DataFra
     return alert_ranking_drop(a.seo(), a.rules)
 
 
-def store_alerts(feed: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
-    """Replaces the alerts of ``days``, and those without a day, in the stored
-    table, also when ``feed`` is empty. Returns the table."""
-    spark = feed.sparkSession
-    if table_exists(spark, table):
-        older = spark.read.schema(feed.schema).parquet(table).where(~_on_days("day", days))
-        feed = older.unionByName(feed)
-    with staged(feed) as rows:
-        rows.write.mode("overwrite").parquet(table)
-    return spark.read.schema(feed.schema).parquet(table)
+def store_alerts(feed: DataFrame, table: str, days: list[dt.date], as_of: dt.date) -> DataFrame:
+    """Replace the alerts of ``days`` in the stored table, also when there are
+    none any more, and return the table. Checks of the current state have no
+    day of their own and are kept per ``as_of``, so that a rerun replaces them."""
+    standing = F.col("check_order").isin(*STANDING_CHECKS)
+    report = F.when(standing, F.lit(f"{as_of}-standing")).otherwise(F.col("day").cast("string"))
+    with staged(feed.withColumn("report", report)) as rows:
+        replace_partitions(rows, table, "report", [f"{as_of}-standing", *map(str, days)])
+    return stored(feed.sparkSession, table, feed)
 
 
 def alert_feed_at(spark: SparkSession, path: str, as_of=None, table: str | None = None) -> DataFrame:
     """Runs all checks and stores their alerts in ``table`` (a new one by default)."""
     inputs = AlertInputs(spark, path, as_of)
-    return store_alerts(alert_feed(inputs.checks()), table or new_table_path(spark, "alerts"), inputs.days)
+    return store_alerts(alert_feed(inputs.checks()), table or new_table_path(spark, "alerts"), inputs.days, inputs.as_of)
 
 
 def alert_digest_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:

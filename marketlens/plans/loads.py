@@ -27,7 +27,8 @@ from marketlens.functions.exprs import (
 from marketlens.functions.urls import site_name, with_utm_columns
 from marketlens.operators.latest import latest_per_key
 from marketlens.sources.extracts import Extracts
-from marketlens.sources.writers import append_new, new_table_path, store_days, store_whole, stored
+from marketlens.sources.tables import store
+from marketlens.sources.writers import append_new, new_table_path, stored
 
 # ---------------------------------------------------------------- scan windows
 
@@ -74,16 +75,17 @@ _LOCAL_TS = ("date_trunc('second', coalesce(try_to_timestamp({c}, \"yyyy-MM-dd'T
              "try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ssXX\")))")
 
 
-# Newest pull first, then the latest update; pulls tied on both prefer the row
-# whose money fields are filled in, so the pick never depends on file order.
+# Newest pull first, then the latest update. Of pulls tied on both, the one whose
+# money can be read goes first, then the one with a status; the texts themselves
+# come last, so that the pick never depends on file order.
 def order_pull_order() -> list[str]:
+    money = ["total_price", "total_discounts", "total_shipping_price_set.shop_money.amount"]
     return [
         "pulled_at",
         f"coalesce({_LOCAL_TS.format(c='updated_at')}, TIMESTAMP'1970-01-01 00:00:00')",
-        *[f"coalesce({c}, '')" for c in (
-            "financial_status", "total_price", "subtotal_price", "total_tax", "total_discounts",
-            "total_shipping_price_set.shop_money.amount",
-        )],
+        *[f"try_cast({c} AS double) IS NOT NULL" for c in money],
+        "financial_status IS NOT NULL",
+        *[f"coalesce({c}, '')" for c in ("financial_status", "total_price", "subtotal_price", "total_tax", *money[1:])],
     ]
 
 
@@ -516,73 +518,67 @@ class Tables:
 # Each load settles one extract, writes its table below the folder ``tables``
 # (a new one by default) and returns the stored table.
 
-def _place(spark, tables: str | None, name: str) -> str:
-    return f"{tables}/{name}" if tables else new_table_path(spark, name)
-
-
 def load_shop_orders_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                         end: dt.date | None = None) -> DataFrame:
     """Settled, typed orders with campaign tags; restates the days of the window."""
-    rows = Tables.at(spark, path).orders().select(*ORDER_COLUMNS)
-    return store_days(rows, _place(spark, tables, "orders"), "order_date", start, end)
+    return store(Tables.at(spark, path).orders().select(*ORDER_COLUMNS), "shop_orders", tables, start, end)
 
 
 def load_order_lines_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                         end: dt.date | None = None) -> DataFrame:
     """One typed row per line of each order's settled pull."""
-    rows = Tables.at(spark, path).lines().select(*LINE_COLUMNS)
-    return store_days(rows, _place(spark, tables, "order_lines"), "order_date", start, end)
+    return store(Tables.at(spark, path).lines().select(*LINE_COLUMNS), "order_lines", tables, start, end)
 
 
 def load_catalog_at(spark, path: str, tables: str | None = None) -> DataFrame:
     """Replaces the product and the variant table; returns the variants."""
     t = Tables.at(spark, path)
-    store_whole(t.products(), _place(spark, tables, "products"))
-    return store_whole(t.variants(), _place(spark, tables, "variants"))
+    store(t.products(), "products", tables)
+    return store(t.variants(), "catalog", tables)
 
 
 def load_social_ads_at(spark, path: str, tables: str | None = None) -> DataFrame:
-    return store_whole(Tables.at(spark, path).social_ads(), _place(spark, tables, "social_ads"))
+    return store(Tables.at(spark, path).social_ads(), "social_ads", tables)
 
 
 def load_social_creatives_at(spark, path: str, tables: str | None = None) -> DataFrame:
-    return store_whole(Tables.at(spark, path).creatives(), _place(spark, tables, "social_creatives"))
+    return store(Tables.at(spark, path).creatives(), "social_creatives", tables)
 
 
 def load_social_daily_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                          end: dt.date | None = None) -> DataFrame:
-    rows = Tables.at(spark, path).social_daily().select(*SOCIAL_DAILY_COLUMNS)
-    return store_days(rows, _place(spark, tables, "social_daily"), "date_start", start, end)
+    return store(Tables.at(spark, path).social_daily().select(*SOCIAL_DAILY_COLUMNS), "social_daily", tables, start, end)
 
 
 def load_search_daily_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                          end: dt.date | None = None) -> DataFrame:
-    rows = Tables.at(spark, path).search_daily()
-    return store_days(rows, _place(spark, tables, "search_daily"), "date_start", start, end)
+    return store(Tables.at(spark, path).search_daily(), "search_daily", tables, start, end)
 
 
 def load_search_terms_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                          end: dt.date | None = None) -> DataFrame:
-    rows = Tables.at(spark, path).search_terms()
-    return store_days(rows, _place(spark, tables, "search_terms"), "date_start", start, end)
+    return store(Tables.at(spark, path).search_terms(), "search_terms", tables, start, end)
 
 
 def load_keywords_at(spark, path: str, tables: str | None = None) -> DataFrame:
-    return store_whole(Tables.at(spark, path).keywords(), _place(spark, tables, "keywords"))
+    return store(Tables.at(spark, path).keywords(), "keywords", tables)
 
 
 def load_organic_search_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                            end: dt.date | None = None) -> DataFrame:
-    rows = Tables.at(spark, path).organic()
-    return store_days(rows, _place(spark, tables, "organic_search"), "query_date", start, end)
+    """Settled search results. Each site restates its own days; sites that the extract lacks keep theirs."""
+    return store(Tables.at(spark, path).organic(), "organic_search", tables, start, end)
 
 
-def load_web_events_at(spark, path: str, tables: str | None = None) -> DataFrame:
+def load_web_events_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
     """Adds distinct, usable events to their own days, late ones too, and the
-    unusable rows to a table apart. Rows stored before are not added again."""
+    unusable rows to a table apart. Rows stored before are not added again.
+    With ``start`` and ``end``, only events of those days are added."""
     events, quarantine = web_events_split(Tables.at(spark, path).raw("web_hits"))
-    table = _place(spark, tables, "web_events")
+    first, last = [F.lit(d).cast("date") for d in (start, end)]
+    events = events.where((F.coalesce(first, "event_day") <= F.col("event_day")) & (F.col("event_day") <= F.coalesce(last, "event_day")))
+    table = f"{tables}/web_events" if tables else new_table_path(spark, "web_events")
     append_new(events, table, "event_day", "row_key")
-    append_new(quarantine.withColumn("load_day", F.to_date("event_time")),
-               _place(spark, tables, "web_events_unusable"), "load_day", "row_key")
+    append_new(quarantine.withColumn("load_day", F.to_date("event_time")), f"{table}_unusable", "load_day", "row_key")
     return stored(spark, table, events).select(*WEB_EVENT_COLUMNS)

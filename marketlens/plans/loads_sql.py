@@ -58,6 +58,10 @@ _cte("settled_orders", [], f"""
     SELECT order_id, r.* FROM (
         SELECT order_id, arg_max(o, (o.pulled_at,
                coalesce({_ts('o.updated_at')}, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+               try_cast(o.total_price AS DOUBLE) IS NOT NULL,
+               try_cast(o.total_discounts AS DOUBLE) IS NOT NULL,
+               try_cast(o.total_shipping_price_set.shop_money.amount AS DOUBLE) IS NOT NULL,
+               o.financial_status IS NOT NULL,
                coalesce(o.financial_status, ''), coalesce(o.total_price, ''),
                coalesce(o.subtotal_price, ''), coalesce(o.total_tax, ''),
                coalesce(o.total_discounts, ''),

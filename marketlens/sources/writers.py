@@ -4,21 +4,22 @@ Tables are Parquet folders, day-partitioned where they hold daily facts.
 Parquet has no UPDATE or DELETE, so every rewrite is "compute the new rows,
 stage them, then overwrite": staging goes to a fresh folder under the
 session's checkpoint folder (a shared folder on a cluster), which lets a job
-read the very table it rewrites. A daily reload replaces only the day
-partitions of its window (dynamic partition overwrite); the whole table is
-rewritten only when a reload empties a day that held rows.
+read the very table it rewrites. A daily reload replaces only the partitions
+of its days. A day that held rows and gets none is overwritten with an empty
+file, so it costs as little as any other. Other days are never read.
 
 Event tables only grow: ``append_new`` adds the rows that their days do not
 hold yet, so late rows reach their own day and a replay adds nothing.
 
-Writers remove nothing but the staging folders they created themselves.
+Writers remove nothing but the staging folders they created themselves; old
+files go when Spark overwrites their partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,21 +87,24 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
-           dynamic: bool = False) -> None:
+           dynamic: bool = False, cluster_by: Sequence[str] = ()) -> None:
     if partition_by:
         # Few files per partition; adaptive execution splits the large ones.
         rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
+    if cluster_by:
+        # Sorted files let readers skip row groups when they filter by these columns.
+        rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
     rows.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static") \
         .partitionBy(*partition_by).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  required: Sequence[str] = ()) -> int:
+                  required: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> int:
     """Replace all rows. An empty input keeps the old rows."""
     with staged(require_filled(df, required)) as rows:
         n = rows.count()
         if n:
-            _write(rows, path, partition_by)
+            _write(rows, path, partition_by, cluster_by=cluster_by)
     return n
 
 
@@ -123,35 +127,37 @@ def restate_window(df: DataFrame, path: str, date_col: str, start: dt.date, end:
     wanted = in_window & _scope_match(scope)
     rejects = df.where(~F.coalesce(wanted, F.lit(False)))
     with staged(require_filled(df.where(wanted), required)) as new:
-        return _put_window(new, path, date_col, in_window, scope), rejects
-
-
-def _put_window(new: DataFrame, path: str, date_col: str, in_window: Column,
-                scope: Mapping[str, object] | None) -> int:
-    """Write staged rows of one window over the rows the table holds for it."""
-    spark = new.sparkSession
-    n = new.count()
-    if n == 0:
-        return 0
-    if not table_exists(spark, path):
-        _write(new, path, [date_col])
-        return n
-    old = spark.read.parquet(path)
-    window_rows = new.select(*old.columns)
-    if scope:
-        survivors = old.where(in_window & ~F.coalesce(_scope_match(scope), F.lit(False)))
-        window_rows = survivors.unionByName(window_rows)
-    emptied = old.where(in_window).select(date_col).distinct() \
-        .join(window_rows.select(date_col).distinct(), date_col, "left_anti")
-    whole = not emptied.isEmpty()
-    if whole:
-        window_rows = old.where(~F.coalesce(in_window, F.lit(False))).unionByName(window_rows)
-    if whole or scope:
-        with staged(window_rows) as rows:
-            _write(rows, path, [date_col], dynamic=not whole)
-    else:
-        _write(window_rows, path, [date_col], dynamic=True)
-    return n
+        n = new.count()
+        if n and scope and table_exists(df.sparkSession, path):
+            others = stored(df.sparkSession, path, df).where(in_window & ~F.coalesce(_scope_match(scope), F.lit(False)))
+            with staged(others.unionByName(new)) as rows:
+                replace_days(rows, path, date_col, in_window)
+        elif n:
+            replace_days(new, path, date_col, in_window)
+        return n, rejects
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[object],
+                       cluster_by: Sequence[str] = ()) -> None:
+    """Make staged ``rows`` the whole content of the partitions ``values`` of a
+    table; each is overwritten on its own, with nothing where no row is left."""
+    spark = rows.sparkSession
+    filled = {r[0] for r in rows.select(column).distinct().collect()}  # one per partition
+    if filled:
+        _write(rows, path, [column], dynamic=True, cluster_by=cluster_by)
+    nothing = spark.createDataFrame([], rows.drop(column).schema)
+    for value in set(values) - filled:
+        partition = f"{path}/{column}={value}"
+        if table_exists(spark, partition):
+            nothing.write.mode("overwrite").parquet(partition)
+
+
+def replace_days(rows: DataFrame, path: str, date_col: str, in_window: Column,
+                 cluster_by: Sequence[str] = ()) -> None:
+    """Make staged ``rows`` the whole content of a window of days."""
+    spark = rows.sparkSession
+    held = [r[0] for r in stored(spark, path, rows).where(in_window).select(date_col).distinct().collect()]
+    replace_partitions(rows, path, date_col, held, cluster_by)
 
 
 def append_new(df: DataFrame, path: str, date_col: str, key: str) -> int:
@@ -159,7 +165,7 @@ def append_new(df: DataFrame, path: str, date_col: str, key: str) -> int:
     spark = df.sparkSession
     with staged(df) as rows:
         if table_exists(spark, path):
-            known = spark.read.parquet(path).select(date_col, key)
+            known = stored(spark, path, df).select(date_col, key)
             days = F.broadcast(rows.select(date_col).distinct())  # a row per day at most
             rows = rows.join(known.join(days, date_col, "left_semi"), [date_col, key], "left_anti")
         n = rows.count()
@@ -174,21 +180,40 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def store_days(df: DataFrame, path: str, date_col: str, start: dt.date | None = None,
-               end: dt.date | None = None) -> DataFrame:
+               end: dt.date | None = None, per: str | None = None, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Restate the days from ``start`` to ``end`` (default: the days that ``df``
-    spans) and return the stored table with the columns of ``df``."""
+    spans) and return the stored table with the columns of ``df``.
+
+    With ``per``, each value of that column found in ``df`` restates its own
+    days only, and the rows of all other values stay. An empty ``df`` changes
+    nothing."""
     spark = df.sparkSession
+    first, last = [F.lit(d).cast("date") for d in (start, end)]
+    day = F.col(date_col)
+    df = df.where((F.coalesce(first, day) <= day) & (day <= F.coalesce(last, day)))
+    if not table_exists(spark, path):
+        _write(df, path, [date_col], cluster_by=cluster_by)
+        return stored(spark, path, df)
     with staged(df) as rows:
-        first, last = rows.agg(F.min(date_col), F.max(date_col)).first()
-        if first is not None:
-            in_window = F.col(date_col).between(F.lit(start or first), F.lit(end or last))
-            _put_window(rows.where(in_window), path, date_col, in_window, None)
+        spans = rows.groupBy(*([per] if per else [])).agg(
+            F.coalesce(first, F.min(date_col)).alias("_first"), F.coalesce(last, F.max(date_col)).alias("_last")).where("_first <= _last")
+        begin, until, any_row = spans.agg(F.min("_first"), F.max("_last"), F.lit(not rows.isEmpty())).first()
+        if not any_row:
+            return stored(spark, path, df)
+        in_window = day.between(F.lit(begin), F.lit(until))
+        if per is None:
+            replace_days(rows, path, date_col, in_window, cluster_by)
+        else:
+            restated = F.coalesce(day.between(F.col("_first"), F.col("_last")), F.lit(False))
+            others = stored(spark, path, df).where(in_window).join(spans, per, "left").where(~restated).select(*df.columns)
+            with staged(others.unionByName(rows)) as merged:
+                replace_days(merged, path, date_col, in_window, cluster_by)
     return stored(spark, path, df)
 
 
-def store_whole(df: DataFrame, path: str) -> DataFrame:
+def store_whole(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table and return it; an empty ``df`` keeps the old rows."""
-    replace_table(df, path)
+    replace_table(df, path, cluster_by=cluster_by)
     return stored(df.sparkSession, path, df)
 
 

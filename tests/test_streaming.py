@@ -3,14 +3,19 @@ order, are replayed, or the stream is stopped and resumed."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.plans import alerts
 from marketlens.plans.loads import Tables
-from marketlens.plans.web import funnel_from
+from marketlens.plans.web import FUNNEL_STEPS, funnel_from
 from marketlens.sources.schemas import EXTRACT_SCHEMAS
 from marketlens.streaming import jobs
 
@@ -73,8 +78,60 @@ def test_stream_funnel_equals_batch(spark, small, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def _funnel_without_late(rows) -> dict:
+    """Distinct users per step of all events but those more than three days behind the latest day before them."""
+    latest, users = None, defaultdict(set)
+    for r in rows:
+        day = dt.datetime.strptime(r["event_date"], "%Y%m%d").date()
+        if latest is None or (latest - day).days <= 3:
+            visit, first = r["collected_traffic_source"], r["traffic_source"]
+            source = (visit and visit["manual_source"]) or (first and first["source"]) or "(direct)"
+            users[day, source, r["event_name"]].add(r["user_pseudo_id"])
+        latest = max(day, latest or day)
+    steps = [name for name, _ in FUNNEL_STEPS]
+    return {k: len(v) for k, v in users.items() if k[2] in steps}
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_late_events_stay_out_of_the_funnel_however_files_are_cut(spark, scratch, files):
+    # Made-up events: most in order, some up to nine days late.
+    draw, events = random.Random(3), []
+    for i in range(700):
+        day = dt.date(2025, 3, 1) + dt.timedelta(days=i // 20 - draw.choice([0] * 8 + [2, 3, 4, 5, 9]))
+        events.append((day.strftime("%Y%m%d"), i, draw.choice(["session_start", "view_item", "purchase", "scroll"]),
+                       f"u{draw.randrange(9)}", None, (draw.choice(["news", "ads"]), None, None), None, None, None))
+    schema = spark.createDataFrame([], EXTRACT_SCHEMAS["web_hits"]).schema
+    order = ["event_date", "event_timestamp", "event_name", "user_pseudo_id", "ecommerce", "traffic_source",
+             "collected_traffic_source", "items", "event_params"]
+    typed = StructType([schema[c] for c in order])
+    size = len(events) // files
+    for f in range(files):
+        part = spark.createDataFrame(events[f * size:(f + 1) * size], typed).coalesce(1)
+        part.select(*schema.names).write.parquet(f"{scratch}/landing/web_hits-{f}.parquet")
+    jobs.stream_funnel(spark, f"{scratch}/landing", f"{scratch}/seen", f"{scratch}/ckpt")
+    got = defaultdict(int)
+    for r in jobs.stored_funnel(spark, f"{scratch}/seen").collect():
+        for name, column in FUNNEL_STEPS:
+            if r[column]:
+                got[r["day"], r["source"], name] += r[column]
+    rows = spark.createDataFrame(events, typed).collect()
+    assert dict(got) == _funnel_without_late(rows)
+
+
+def test_stored_alerts_are_replaced_by_a_rerun(spark, scratch):
+    feed = lambda *rows: spark.createDataFrame(rows, "alert_type string, severity string, day date, entity string, value double, threshold double, check_order bigint")
+    day, week, today = dt.date(2025, 3, 5), dt.date(2025, 2, 24), dt.date(2025, 3, 6)
+    dated, ranking = ("ROAS_FLOOR_BREACH", "high", day, "Meta", 1.0, 1.5, 1), ("RANKING_DROP", "medium", week, "page", 9.0, 5.0, 8)
+    days = [day, today]
+    for _ in range(3):
+        table = alerts.store_alerts(feed(dated, ranking), f"{scratch}/alerts", days, today)
+    assert sorted(tuple(r) for r in table.collect()) == sorted([dated, ranking])
+    assert [tuple(r) for r in alerts.store_alerts(feed(ranking), f"{scratch}/alerts", days, today).collect()] == [ranking]
+    earlier = [day - dt.timedelta(days=1)]
+    assert alerts.store_alerts(feed(), f"{scratch}/alerts", earlier, earlier[0]).count() == 1
+
+
 def test_alert_days_cover_lookback():
-    import datetime as dt
     days = jobs.alert_days_for([dt.date(2025, 1, 1)], lookback=2, last=dt.date(2025, 1, 2))
     assert days == [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
 from marketlens.sources import writers
+from marketlens.sources.tables import TABLES, create_tables, read_table, reload_window, store
 
 D = dt.date
 
@@ -83,6 +86,45 @@ def test_stored_days_are_restated_and_an_empty_extract_changes_nothing(spark, sc
     assert sorted(tuple(r) for r in stored.collect()) == [(D(2025, 1, 1), "a", 1), (D(2025, 1, 2), "a", 5)]
 
 
+def test_an_emptied_day_touches_only_its_own_partition(spark, scratch):
+    path, first, last = f"{scratch}/facts", D(2025, 1, 1), D(2025, 1, 4)
+    writers.store_days(_rows(spark, [(D(2025, 1, d), "a", d) for d in (1, 2, 3, 4)]), path, "day")
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/day=*/*.parquet")}
+    stored = writers.store_days(_rows(spark, [(D(2025, 1, 3), "a", 30)]), path, "day", D(2025, 1, 2), D(2025, 1, 3))
+    assert sorted(tuple(r) for r in stored.collect()) == [(first, "a", 1), (D(2025, 1, 3), "a", 30), (last, "a", 4)]
+    for f, changed in before.items():
+        assert (os.path.exists(f) and os.stat(f).st_mtime_ns == changed) == (f"day={first}" in f or f"day={last}" in f)
+
+
+def test_each_site_restates_its_own_days(spark, scratch):
+    path = f"{scratch}/facts"
+    days = [D(2025, 1, d) for d in (1, 2, 3)]
+    writers.store_days(_rows(spark, [(d, site, 1) for d in days for site in "ab"]), path, "day", per="site")
+    again = _rows(spark, [(days[0], "a", 2), (days[2], "a", 2), (days[1], "c", 3)])
+    for _ in range(2):
+        stored = writers.store_days(again, path, "day", per="site")
+        assert sorted(tuple(r) for r in stored.collect()) == sorted(
+            [(days[0], "a", 2), (days[2], "a", 2), (days[1], "c", 3), *[(d, "b", 1) for d in days]])
+
+
+def test_tables_are_laid_out_empty_and_sorted_by_their_cluster_columns(spark, scratch):
+    assert set(create_tables(spark, scratch)) == set(TABLES) and create_tables(spark, scratch) == []
+    for name, spec in TABLES.items():
+        table = read_table(spark, scratch, name)
+        assert table.count() == 0 and set(table.columns) == set(spark.createDataFrame([], spec.columns).columns)
+    row = {"date_start": D(2025, 1, 1), "ad_group_id": 1}
+    rows = spark.createDataFrame([row | {"campaign_id": c} for c in (3, 1, 2)], "date_start date, campaign_id bigint, ad_group_id bigint")
+    full = read_table(spark, scratch, "search_daily").limit(0).unionByName(rows, allowMissingColumns=True)
+    assert [r["campaign_id"] for r in store(full, "search_daily", scratch).collect()] == [1, 2, 3]
+
+
+def test_reload_windows_leave_out_incomplete_days():
+    today = D(2025, 1, 10)
+    assert reload_window("shop_orders", today) == (D(2025, 1, 7), today)
+    assert reload_window("search_daily", today) == (D(2025, 1, 7), D(2025, 1, 9))
+    assert reload_window("organic_search", today) == (D(2025, 1, 5), D(2025, 1, 7))
+
+
 def test_an_empty_snapshot_keeps_the_old_rows(spark, scratch):
     path = f"{scratch}/snapshot"
     writers.store_whole(_rows(spark, [(D(2025, 1, 1), "a", 1)]), path)
