@@ -171,6 +171,11 @@ def page_location(params: str = "event_params") -> Column:
     return F.expr(f"get(filter({params}, p -> p.key = 'page_location'), 0).value.string_value")
 
 
+def session_id(params: str = "event_params") -> Column:
+    """Integer value of the first ga_session_id parameter."""
+    return F.expr(f"get(filter({params}, p -> p.key = 'ga_session_id'), 0).value.int_value")
+
+
 def days_since_filter(raw: DataFrame, since: dt.date) -> DataFrame:
     """Rows of the event export on or after ``since``. The text comparison on
     ``event_date`` reaches the Parquet scan as a pushed filter; the parsed
@@ -197,6 +202,7 @@ def web_events_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         page_location().alias("page_location"),
         F.col("ecommerce.transaction_id").alias("transaction_id"),
         F.col("ecommerce.purchase_revenue").alias("purchase_revenue"),
+        session_id().alias("session_id"),
         "items",
         F.md5(F.to_json(F.struct("*"))).alias("row_key"),
         usable.alias("_usable"),

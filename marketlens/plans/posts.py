@@ -17,6 +17,7 @@ from marketlens.operators.ranking import numbered
 from marketlens.plans.proposals import reply_items
 from marketlens.plans.search import ctr_gap_at
 from marketlens.sources.extracts import Extracts
+from marketlens.sources.writers import new_table_path, store_whole
 
 BATCH_SIZE = 5
 TITLE_LIMIT, DESCRIPTION_LIMIT = 60, 155
@@ -90,7 +91,8 @@ def rewrite_candidates(meta: DataFrame, gaps: DataFrame, batch_size: int = BATCH
 
 def merge_rewrites(candidates: DataFrame, replies: DataFrame) -> DataFrame:
     """Candidates with the title and description proposed for them; of several
-    proposals for a post, the last of the latest reply counts."""
+    proposals for a post, the last of the latest reply counts. Each row also
+    tells how many clicks all candidates miss together."""
     item = F.col("item")
     proposed = reply_items(replies.withColumnRenamed("run_id", "_run").withColumnRenamed("text_id", "run_id")) \
         .select(F.get_json_object(item, "$.id").try_cast("bigint").alias("post_id"),
@@ -99,7 +101,8 @@ def merge_rewrites(candidates: DataFrame, replies: DataFrame) -> DataFrame:
                 F.struct("run_id", "position").alias("_turn"))
     last = proposed.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(
         F.max_by(F.struct("proposed_title", "proposed_description"), "_turn").alias("_new"))
-    return candidates.join(last, "post_id", "left").select(*candidates.columns, "_new.*")
+    total = candidates.agg(F.coalesce(F.sum("missed_clicks"), F.lit(0))).scalar()
+    return candidates.join(last, "post_id", "left").select(*candidates.columns, "_new.*", total.alias("total_missed_clicks"))
 
 
 def approved_rewrites(reviews: DataFrame) -> DataFrame:
@@ -123,6 +126,29 @@ def approved_rewrites(reviews: DataFrame) -> DataFrame:
         (F.col("title") != "") & ~F.col("title").contains("(generation failed)"))
 
 
+def latest_rewrites(approved: DataFrame) -> DataFrame:
+    """The rewrite that counts for a post: the one of the document saved last, in it the last section."""
+    return approved.groupBy("post_id", "post_type").agg(
+        F.max_by(F.struct("title", "description"), F.struct("saved_at", "text_id", "place")).alias("_new"))
+
+
+def apply_rewrites(posts: DataFrame, approved: DataFrame) -> DataFrame:
+    """Every post with the search title and description it should have: those
+    of its approved rewrite, taken whole, else the ones it has."""
+    new = latest_rewrites(approved).select(F.col("post_id").alias("id"), F.col("post_type").alias("type"), "_new")
+    found = posts.select("id", "type", "meta").join(new, ["id", "type"], "left")
+    pick = lambda new, old: F.when(F.col("_new").isNotNull(), F.col(f"_new.{new}")).otherwise(F.col(f"meta.{old}"))
+    rows = found.select(F.col("id").alias("post_id"), pick("title", "seo_title").alias("seo_title"),
+                        pick("description", "seo_description").alias("seo_description"), "meta")
+    same = F.col("seo_title").eqNullSafe(F.col("meta.seo_title")) & F.col("seo_description").eqNullSafe(F.col("meta.seo_description"))
+    return rows.withColumn("changed", ~same).drop("meta")
+
+
+def rewrites_without_post(posts: DataFrame, approved: DataFrame) -> DataFrame:
+    """Approved rewrites whose post does not exist (any more)."""
+    return approved.join(posts.select(F.col("id").alias("post_id"), F.col("type").alias("post_type")), ["post_id", "post_type"], "left_anti")
+
+
 def draft_catalog(drafts: DataFrame) -> DataFrame:
     """Drafts taken apart into front matter and body. A missing title is the
     first heading, else the keyword; a missing slug is made from the keyword."""
@@ -191,6 +217,15 @@ def approved_rewrites_at(spark: SparkSession, path: str) -> DataFrame:
     return approved_rewrites(_texts(spark, path, "review"))
 
 
+def apply_rewrites_at(spark: SparkSession, path: str, tables: str | None = None) -> DataFrame:
+    """Stores the search titles and descriptions of all posts, and apart from
+    them the rewrites that found no post; returns the posts."""
+    posts, approved = Extracts(spark, path).raw("site_posts"), approved_rewrites_at(spark, path)
+    place = tables or new_table_path(spark, "rewrites")
+    store_whole(rewrites_without_post(posts, approved), f"{place}/rewrites_without_post")
+    return store_whole(apply_rewrites(posts, approved), f"{place}/post_meta")
+
+
 def draft_catalog_at(spark: SparkSession, path: str) -> DataFrame:
     return draft_catalog(_texts(spark, path, "draft"))
 

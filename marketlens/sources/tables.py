@@ -86,7 +86,7 @@ TABLES = {
     "web_events": TableSpec(
         "event_day date, event_time timestamp, event_name string, user_pseudo_id string, source string, medium string, "
         "campaign string, page_location string, transaction_id string, purchase_revenue double, "
-        "items array<struct<item_id:string,item_name:string,price:double,quantity:bigint>>, row_key string", "event_day"),
+        "session_id bigint, items array<struct<item_id:string,item_name:string,price:double,quantity:bigint>>, row_key string", "event_day"),
 }
 
 

@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import sys
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
-from marketlens.plans import content  # noqa: E402
-from marketlens.session import local_session  # noqa: E402
+from marketlens.plans import content
 
 D = dt.date
 
 
-def test_tier_visits_and_status():
-    spark = local_session(2, 2)
+def test_tier_visits_and_status(spark):
     posts = spark.createDataFrame(
         [("p1", "https://blog.test/a", "a", "published", D(2025, 1, 1)),
          ("p2", "https://blog.test/b", "b", "published", D(2025, 12, 25))],
