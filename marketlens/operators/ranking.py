@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank`` column first."""
@@ -41,3 +43,18 @@ def numbered(df: DataFrame, value: str, ties: Sequence[str], name: str, buckets:
     inside = F.row_number().over(Window.partitionBy(value, "_bucket").orderBy(*ties))
     return dealt.withColumn("_inside", inside).join(starts, [value, "_bucket"]).select(
         *df.columns, (F.col("_start") + F.col("_inside")).alias(name))
+
+
+def placed(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """All rows with their ``place`` in their group (from zero, by ``order``,
+    NULL first) and the group's size ``n``. Rows are sorted over all tasks; only
+    the row counts of the sorted parts are added up, so no group needs one task."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(c).asc_nulls_first() for c in (group, *order)]
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint() \
+        .withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    parts = ordered.groupBy(group, "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    own = Window.partitionBy(group)
+    before = F.coalesce(F.sum("_size").over(own.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.select(group, "_part", (F.col("_first") - before).alias("_shift"), F.sum("_size").over(own).alias("n"))
+    return ordered.join(starts, [group, "_part"]).withColumn("place", F.col("_row") - F.col("_shift")).drop("_part", "_row", "_shift")

@@ -449,3 +449,11 @@ def ad_copy_performance(assets: DataFrame, search: DataFrame, as_of: dt.date,
         *assets.columns, "spend", "impressions", "clicks", "conversions", "conversion_value",
         ratio("conversion_value", "spend").alias("roas"),
         ratio("clicks", "impressions").alias("ctr"))
+
+
+def ad_copy_performance_at(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    t = Tables.at(spark, path)
+    as_of = _as_of(t, as_of)
+    assets = t.raw("ad_objects").where(F.col("kind") == "search_text_asset").select(
+        F.col("id").alias("asset_id"), "campaign_id", "ad_group_id", "ad_id", "asset_type", F.col("asset_text").alias("text"), "performance_label", "status")
+    return ad_copy_performance(assets, t.search_daily(calendar.days_back(as_of, 30)), as_of)

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import ratio
+from marketlens.operators.ranking import placed, top_k_per_group
+from marketlens.plans.ads import creative_performance
+from marketlens.plans.loads import Tables
+from marketlens.sources.writers import new_table_path, store_whole
 
 # Component types and the id prefix of each.
 TYPE_PREFIX = {"hook": "H", "body": "B", "cta": "C"}
@@ -31,10 +35,10 @@ def _section_lines(text: Column, heading: str) -> Column:
 
 
 def extract_components(replies: DataFrame) -> DataFrame:
-    """(run_id, position, component_type, text, score) from CSV lines under
-    a '## Components' heading: at least three fields, a known type in any
+    """(run_id, text_id, position, component_type, text, score) from CSV lines
+    under a '## Components' heading: at least three fields, a known type in any
     case; an unreadable score is 5."""
-    lines = replies.select("run_id", F.posexplode(_section_lines(F.col("text"), "## Components"))
+    lines = replies.select("run_id", "text_id", F.posexplode(_section_lines(F.col("text"), "## Components"))
                            .alias("position", "line"))
     line = F.trim(F.col("line"))
     fields = F.from_csv(line, "type string, text string, score string", {"escape": '"'})
@@ -43,16 +47,15 @@ def extract_components(replies: DataFrame) -> DataFrame:
         .withColumn("f", fields)
     kind = F.lower(F.trim(F.col("f.type")))
     return usable.where(kind.isin(list(TYPE_PREFIX))).select(
-        "run_id", "position", kind.alias("component_type"), F.col("f.text").alias("text"),
+        "run_id", "text_id", "position", kind.alias("component_type"), F.col("f.text").alias("text"),
         F.coalesce(F.col("f.score").try_cast("double"), F.lit(5.0)).alias("score"))
 
 
 def build_library(components: DataFrame, now: dt.datetime) -> DataFrame:
     """Numbered per type in input order (H001, B001, C001), active."""
-    n = F.row_number().over(Window.partitionBy("component_type").orderBy("run_id", "position"))
     prefix = F.create_map(*[F.lit(x) for kv in TYPE_PREFIX.items() for x in kv])
-    return components.select(
-        F.format_string("%s%03d", prefix[F.col("component_type")], n).alias("component_id"),
+    return placed(components, "component_type", ["run_id", "text_id", "position"]).select(
+        F.format_string("%s%03d", prefix[F.col("component_type")], F.col("place") + 1).alias("component_id"),
         "component_type", "text", F.lit("audit").alias("source"),
         F.lit(None).cast("string").alias("source_ad_id"), "score",
         F.lit("active").alias("status"), F.lit(now).cast("timestamp").alias("created_at"),
@@ -61,8 +64,7 @@ def build_library(components: DataFrame, now: dt.datetime) -> DataFrame:
 
 def top_components(library: DataFrame, k: int = 10, min_score: float = 7.0) -> DataFrame:
     good = library.where(F.col("status").isin("active", "proven") & (F.col("score") >= min_score))
-    w = Window.partitionBy("component_type").orderBy(F.col("score").desc(), "component_id")
-    return good.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top_k_per_group(good, k, ["component_type"], [F.col("score").desc(), F.col("component_id")])
 
 
 def _fold(c: Column) -> Column:
@@ -135,3 +137,53 @@ def copy_csv_roundtrip(library: DataFrame, path: str, min_score: float = 0.0) ->
         .option("multiLine", True).csv(path)
     score = F.coalesce(F.col("score").try_cast("double"), F.lit(0.0))
     return back.withColumn("score", score).where(F.col("score") >= min_score)
+
+
+# ---------------------------------------------------------------- jobs over a landing folder
+
+def _replies(t: Tables, job: str) -> DataFrame:
+    return t.raw("landed_texts").where(F.col("job") == job).select("run_id", "text_id", "text")
+
+
+def _now(t: Tables) -> dt.datetime:
+    return dt.datetime.combine(t.as_of(), dt.time(8, 0))
+
+
+def _performance(t: Tables) -> DataFrame:
+    return creative_performance(t.creatives(), t.social_daily())
+
+
+def _built(t: Tables) -> DataFrame:
+    return build_library(extract_components(_replies(t, "copy_audit")), _now(t))
+
+
+def extract_components_at(spark: SparkSession, path: str) -> DataFrame:
+    return extract_components(_replies(Tables.at(spark, path), "copy_audit"))
+
+
+def build_library_at(spark: SparkSession, path: str, tables: str | None = None) -> DataFrame:
+    """Replaces the stored library with the components of all audit replies."""
+    return store_whole(_built(Tables.at(spark, path)), f"{tables}/copy_library" if tables else new_table_path(spark, "copy_library"))
+
+
+def top_components_at(spark: SparkSession, path: str) -> DataFrame:
+    return top_components(_built(Tables.at(spark, path)))
+
+
+def component_scores_at(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables.at(spark, path)
+    return component_scores(_built(t), _performance(t))
+
+
+def rescore_library_at(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables.at(spark, path)
+    library = _built(t)
+    return rescore_library(library, component_scores(library, _performance(t)), _now(t) + dt.timedelta(hours=1))
+
+
+def fit_ad_copy_at(spark: SparkSession, path: str, platform: str = "google") -> DataFrame:
+    return fit_ad_copy(_replies(Tables.at(spark, path), "ad_copy"), platform)
+
+
+def copy_csv_roundtrip_at(spark: SparkSession, path: str, min_score: float = 5.0) -> DataFrame:
+    return copy_csv_roundtrip(_built(Tables.at(spark, path)), new_table_path(spark, "copy_csv"), min_score)
