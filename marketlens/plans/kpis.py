@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -255,29 +256,26 @@ def monthly_roas(er: DataFrame, perf: DataFrame, as_of: dt.date, months: int = 6
         "month", "meta_roas", "blended_roas", "brand_roas", "shopping_roas", "non_brand_roas")
 
 
-def profile_tables(spark: SparkSession, frames: dict[str, DataFrame | StructType]) -> DataFrame:
+def row_count(table: DataFrame) -> int:
+    """The rows of a table, -1 when its files can't be read."""
+    try:
+        return table.count()
+    except (PySparkException, Py4JJavaError):
+        return -1
+
+
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame | StructType]) -> DataFrame:
     """Row count, type and a likely role per top-level column of each table.
-    A schema in place of a frame stands for a table that can't be read; its row count is -1.
-    Counts are one aggregate per table; the column list comes from the
-    schemas, which are metadata."""
-    counts = spark.createDataFrame([], "row_count long, table_name string")
-    for name, df in frames.items():
-        if isinstance(df, StructType):
-            continue
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
-        counts = counts.unionByName(part)
-    columns = spark.createDataFrame(
-        [(name, f.name, f.dataType.simpleString()) for name, df in frames.items()
-         for f in (df if isinstance(df, StructType) else df.schema).fields],
-        "table_name string, column_name string, data_type string")
+    A schema in place of a table stands for one that can't be opened."""
+    rows = [(name, f.name, f.dataType.simpleString(), n) for name, table in tables.items()
+            for n in [-1 if isinstance(table, StructType) else row_count(table)]
+            for f in (table if isinstance(table, StructType) else table.schema).fields]
+    columns = spark.createDataFrame(rows, "table_name string, column_name string, data_type string, row_count bigint")
     lower = F.lower("column_name")
     looks = (F.when(lower.contains("sku"), "sku")
              .when(lower.contains("cost") | lower.contains("cogs") | lower.contains("price"), "cost")
              .when(lower.contains("ship"), "shipping"))
-    return columns.join(F.broadcast(counts), "table_name", "left").select(
-        "table_name", "column_name", "data_type",
-        F.coalesce(F.col("row_count"), F.lit(-1)).cast("bigint").alias("row_count"),
-        looks.alias("looks_like"))
+    return columns.select("*", looks.alias("looks_like"))
 
 
 # ---------------------------------------------------------------- report presets

@@ -51,6 +51,17 @@ def extract_components(replies: DataFrame) -> DataFrame:
         F.coalesce(F.col("f.score").try_cast("double"), F.lit(5.0)).alias("score"))
 
 
+def creative_components(creatives: DataFrame) -> DataFrame:
+    """The headlines (hooks) and bodies of live ads as components, each text
+    once, so that copy which already runs is scored along with new ideas."""
+    texts = creatives.select(F.col("creative_id").try_cast("bigint").alias("text_id"), F.posexplode(F.array(
+        F.struct(F.lit("hook").alias("component_type"), F.col("title").alias("text")),
+        F.struct(F.lit("body").alias("component_type"), F.col("body").alias("text")))).alias("position", "c")).select("text_id", "position", "c.*")
+    first = texts.where(F.trim("text") != "").groupBy("component_type", _fold(F.col("text")).alias("_k")).agg(
+        F.min(F.struct("text_id", "position", "text")).alias("_first"))
+    return first.select(F.lit(None).cast("bigint").alias("run_id"), "_first.text_id", "_first.position", "component_type", "_first.text", F.lit(5.0).alias("score"))
+
+
 def build_library(components: DataFrame, now: dt.datetime) -> DataFrame:
     """Numbered per type in input order (H001, B001, C001), active."""
     prefix = F.create_map(*[F.lit(x) for kv in TYPE_PREFIX.items() for x in kv])
@@ -154,7 +165,8 @@ def _performance(t: Tables) -> DataFrame:
 
 
 def _built(t: Tables) -> DataFrame:
-    return build_library(extract_components(_replies(t, "copy_audit")), _now(t))
+    audited = extract_components(_replies(t, "copy_audit"))
+    return build_library(creative_components(t.creatives()).unionByName(audited), _now(t))
 
 
 def extract_components_at(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +174,7 @@ def extract_components_at(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_library_at(spark: SparkSession, path: str, tables: str | None = None) -> DataFrame:
-    """Replaces the stored library with the components of all audit replies."""
+    """Replaces the stored library with the copy of all live ads and the components of all audit replies."""
     return store_whole(_built(Tables.at(spark, path)), f"{tables}/copy_library" if tables else new_table_path(spark, "copy_library"))
 
 

@@ -22,6 +22,12 @@ def test_components_are_numbered_per_type_in_reply_order(spark):
     assert [(r["component_id"], r["rank"]) for r in library.top_components(_library(spark)).orderBy("rank").collect()] == [("H001", 1), ("H002", 2)]
 
 
+def test_live_copy_joins_the_library_once(spark):
+    ads = spark.createDataFrame([("12", "Go far", ""), ("3", " go FAR", "Stays dry"), ("x", None, None)], "creative_id string, title string, body string")
+    found = {(r["component_type"], r["text"], r["text_id"]) for r in library.creative_components(ads).collect()}
+    assert found == {("hook", " go FAR", 3), ("body", "Stays dry", 3)}
+
+
 def test_matching_ads_score_and_retire_components(spark):
     ads = spark.createDataFrame(
         [("a", 10.0, 1, 3.0, 0.1, 10.0, 9, ' GO, "FAR" ', "dry all day"), ("b", 30.0, 1, 0.1, 0.1, 30.0, 9, None, "Dry all day"), ("c", 9.0, 9, 9.0, 0.1, 1.0, 2, 'Go, "light"', None)],
