@@ -144,17 +144,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     return rows.join(hit, ROW_KEY, "left_anti").select(*docs.columns)
 
 
-def cut_spans(docs: DataFrame, hits: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with the words of each hit span cut from their texts,
-    along with the signs between those words; other documents stay as they are."""
+def cut_spans(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    """The documents without the words that repeat benchmark windows, and
+    without the signs between those words; other documents stay as they are."""
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, _without)
 
-    marked = hits.where(F.size("spans") > 0).select(F.col("doc_id").alias(id_col), F.col("spans").alias("_hit_spans"))
+    rows = with_row_key(docs, id_col, text_col)
+    hits = benchmark_hits(rows, benchmark, ROW_KEY, text_col, window=window).where(F.size("spans") > 0) \
+        .groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.first("spans").alias("_hit_spans"))  # equal for rows that share a key
     columns = [F.when(F.col("_hit_spans").isNull(), F.col(c)).otherwise(cut(c, "_hit_spans")).alias(c)
                if c == text_col else F.col(c) for c in docs.columns]
-    return docs.join(marked, id_col, "left").select(*columns)
+    return rows.join(hits, ROW_KEY, "left").select(*columns)
 
 
 def _without(text: str | None, spans) -> str | None:

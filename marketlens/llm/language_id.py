@@ -3,8 +3,8 @@
 A text is the average of the embeddings of its hashed letter runs (two to four
 bytes, word ends included), put through a linear softmax. The model is small
 and trained in numpy by stochastic gradient descent on a bounded sample of
-labelled documents: at most ``PER_LANGUAGE`` of each language, each of at most
-``MAX_TRAINING_BYTES``, whole texts and short cuts of them alike. A part of
+labelled documents: at most ``PER_LANGUAGE`` of each language, at most
+``MAX_TRAINING_BYTES`` of each, whole texts and short cuts of them alike. A part of
 the sample stays out of training and sets the temperature that turns scores
 into probabilities. A text is rejected when its best language is, by that
 probability, likelier wrong than right.
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.row_keys import ROW_KEY, with_row_key
-from marketlens.llm.words import text_slices
+from marketlens.llm.words import text_slices, training_cut
 
 PER_LANGUAGE = 500
 MAX_TRAINING_BYTES = 20_000
@@ -125,11 +125,12 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
         per_language: int = PER_LANGUAGE, seed: int = 7) -> LanguageModel:
     """Train on at most ``per_language`` documents of each language, picked by a hash of their ids."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")) \
-        .where(F.col("label").isNotNull() & F.octet_length("text").between(1, MAX_TRAINING_BYTES))
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "label").withColumn("place", F.row_number().over(first)) \
-        .where(F.col("place") <= per_language).select("id").distinct()
-    sample = rows.join(F.broadcast(picked), "id", "left_semi").collect()
+        .where(F.col("label").isNotNull() & (F.octet_length("text") > 0))
+    first = Window.partitionBy("label").orderBy("long", F.xxhash64("id"), "id")
+    picked = rows.select("id", "label", (F.octet_length("text") > MAX_TRAINING_BYTES).alias("long")) \
+        .withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_language).select("id").distinct()
+    sample = rows.join(F.broadcast(picked), "id", "left_semi") \
+        .select("id", "label", training_cut(F.col("text"), F.col("id"), MAX_TRAINING_BYTES).alias("text")).collect()
     sample.sort(key=lambda r: (r["id"], r["label"]))
     if not sample:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.licence_texts import NOTICES, TEXTS, TITLES, extents
+from marketlens.llm.row_keys import ROW_KEY, with_row_key
 
 #: Lines that state who holds a copyright, unlike sentences that speak of copyright and list items marked (c).
 COPYRIGHT_LINE = (
@@ -85,7 +86,8 @@ def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
     if none), and ``line_licences``, those that lines of it state."""
     digests = known.select("licence", F.sha2(_whole(normalised(F.col("text"))), 256).alias("digest")) \
         .groupBy("digest").agg(F.min("licence").alias("licence"))
-    lines = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("words"))
+    docs = with_row_key(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
+    lines = docs.select(F.col(ROW_KEY).alias("id"), normalised(F.col("text")).alias("words"))
     candidates = lines.select("id", F.explode(F.concat(
         F.array(F.struct(_whole(F.col("words")).alias("text"), F.lit(True).alias("whole"))),
         F.transform(F.split("words", "\n"), lambda line: F.struct(F.trim(line).alias("text"), F.lit(False).alias("whole"))))).alias("c"))
@@ -93,8 +95,7 @@ def licence_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
         .join(digests, "digest").groupBy("id").agg(
             F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"),
             F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("line_licences"))
-    ids = docs.select(F.col(id_col).alias("doc_id"))
-    return ids.join(found, ids["doc_id"].eqNullSafe(found["id"]), "left").select(
+    return docs.select("doc_id", F.col(ROW_KEY).alias("id")).join(found, "id", "left").select(
         "doc_id", "text_licence", F.coalesce("line_licences", F.array().cast("array<string>")).alias("line_licences"))
 
 

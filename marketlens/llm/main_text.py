@@ -5,9 +5,10 @@ block of text, that know how many characters and tags they hold. The ratio of
 the two is high in articles and low in menus and footers. A Gaussian smooths
 it along the page, and lines above the spread of the smoothed ratios form
 clusters. The cluster with most text marks the content; its region is the
-article, main or body element around it, and all text of that region belongs
-to the result, short lines too, but for parts that their element or name marks
-as menus, notices, adverts, forms, comments and the like.
+article, main or body element around it, along with those of its kind beside it
+that hold dense lines too. All text of these regions belongs to the result,
+short lines too, but for parts that their element or name marks as menus,
+notices, adverts, forms, comments and the like.
 
 Character references are decoded, white space inside a line becomes one space,
 lines are trimmed and joined by one space.
@@ -21,6 +22,7 @@ id, url and html columns are read. Very long pages are parsed in one pass.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -70,9 +72,34 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []
-        self.regions = 1
+        # Places of the open elements that are not inline, and the open elements by name, in
+        # all and within each open region: end tags that close nothing are told without a search.
+        self.blocks: list[int] = []
+        self.named: Counter = Counter()
+        self.scopes: list[Counter] = [Counter()]
+        #: For each region, its element and the region around it.
+        self.regions: list[tuple[str, int]] = [("", 0)]
         self.lines = [Line(0, False)]
 
+    def _open(self, tag: str, region: int, aside: bool) -> None:
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.named[tag] += 1
+        self.scopes[-1][tag] += 1
+        if tag in REGIONS:
+            self.scopes.append(Counter())
+        self.open.append((tag, region, aside))
+
+    def _close_from(self, at: int) -> None:
+        while len(self.open) > at:
+            tag = self.open.pop()[0]
+            if tag in REGIONS:
+                self.scopes.pop()
+            self.scopes[-1][tag] -= 1
+            self.named[tag] -= 1
+            if self.blocks and self.blocks[-1] == len(self.open):
+                self.blocks.pop()
+
     def _start_line(self) -> None:
         _, region, aside = self.open[-1] if self.open else ("", 0, False)
         last = self.lines[-1]
@@ -83,11 +110,9 @@ class PageLines(HTMLParser):
 
     def _close_before(self, tag: str) -> None:
         """A block ends the paragraph, and a list item or cell the one before it, that were left open."""
-        at = len(self.open) - 1
-        while at >= 0 and self.open[at][0] in INLINE:
-            at -= 1
-        if at >= 0 and (self.open[at][0] == "p" or self.open[at][0] == tag and tag in SIBLINGS):
-            del self.open[at:]
+        around = self.open[self.blocks[-1]][0] if self.blocks else ""
+        if around == "p" or around == tag and tag in SIBLINGS:
+            self._close_from(self.blocks[-1])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.lines[-1].tags += 1
@@ -95,16 +120,17 @@ class PageLines(HTMLParser):
             if tag not in INLINE:
                 self._start_line()
             return
-        if tag == "body" and self.open and not any(t in REGIONS for t, _, _ in self.open):
-            self.open.clear()  # a head left open ends here
+        if tag == "body" and len(self.scopes) == 1:
+            self._close_from(0)  # a head left open ends here
         if tag not in INLINE:
             self._close_before(tag)
         _, region, aside = self.open[-1] if self.open else ("", 0, False)
         if tag in REGIONS:
-            region, self.regions = self.regions, self.regions + 1
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
         else:
             aside = aside or tag in ASIDE or any(name in ("class", "id", "role") and marks_aside(value) for name, value in attrs)
-        self.open.append((tag, region, aside))
+        self._open(tag, region, aside)
         if tag not in INLINE or aside != self.lines[-1].aside:
             self._start_line()
 
@@ -115,12 +141,12 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.lines[-1].tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
-            if self.open[at][0] in REGIONS and tag not in REGIONS and tag != "html":
-                break  # a stray end tag doesn't close the article around it
+        # A stray end tag doesn't close the article around it.
+        if (self.named if tag in REGIONS or tag == "html" else self.scopes[-1])[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self._close_from(at)
         if tag not in INLINE or (self.open[-1][2] if self.open else False) != self.lines[-1].aside:
             self._start_line()
 
@@ -128,8 +154,9 @@ class PageLines(HTMLParser):
         self.lines[-1].text.append(data)
 
 
-def content_region(lines: list[Line], sizes: np.ndarray, sigma: float = SIGMA) -> int:
-    """The region that holds most text of the densest cluster of lines."""
+def content_regions(lines: list[Line], sizes: np.ndarray, regions: list[tuple[str, int]], sigma: float = SIGMA) -> set[int]:
+    """The region that holds most text of the densest cluster of lines, and its
+    likes beside it that hold dense lines too, as parts of one article do."""
     ratio = sizes / np.maximum(1, [line.tags for line in lines])
     reach = int(np.ceil(3 * sigma))
     bell = np.exp(-np.arange(-reach, reach + 1) ** 2 / (2 * sigma ** 2))
@@ -141,7 +168,8 @@ def content_region(lines: list[Line], sizes: np.ndarray, sigma: float = SIGMA) -
     held: dict[int, float] = {}
     for k in np.flatnonzero((cluster == best) & dense):
         held[lines[k].region] = held.get(lines[k].region, 0) + inside[k]
-    return max(held, key=held.get)
+    first = max(held, key=held.get)
+    return {first} | {lines[k].region for k in np.flatnonzero(dense) if regions[lines[k].region] == regions[first]}
 
 
 def main_text(html: str | None, sigma: float = SIGMA) -> str:
@@ -157,8 +185,8 @@ def main_text(html: str | None, sigma: float = SIGMA) -> str:
             texts.append(text)
     if not lines:
         return ""
-    region = content_region(lines, np.array([len(t) for t in texts], dtype=float), sigma)
-    return " ".join(t for line, t in zip(lines, texts) if line.region == region)
+    kept = content_regions(lines, np.array([len(t) for t in texts], dtype=float), parser.regions, sigma)
+    return " ".join(t for line, t in zip(lines, texts) if line.region in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

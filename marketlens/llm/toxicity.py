@@ -7,7 +7,7 @@ pools their states into one score. Every text is scored in overlapping windows
 that cover it whole; the highest window decides.
 
 The network is trained in numpy on a bounded sample of labelled documents: at
-most ``PER_CLASS`` of each label, each of at most ``MAX_TRAINING_BYTES``. Labels
+most ``PER_CLASS`` of each label, and at most ``MAX_TRAINING_BYTES`` of each. Labels
 hold for documents, not windows, so the error of a document is passed to its
 windows in proportion to how much each speaks for toxicity.
 
@@ -23,10 +23,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import ALPHANUMERIC, LOWER, Words, text_slices
+from marketlens.llm.words import ALPHANUMERIC, LOWER, Words, text_slices, training_cut
 
 PER_CLASS = 2500
 MAX_TRAINING_BYTES = 6000
@@ -209,10 +209,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Train on at most ``per_class`` documents of each label, picked by a hash of their ids; None if a label is missing."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)") \
         .groupBy("id").agg(F.max("label").alias("label"))
-    short = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text").between(1, MAX_TRAINING_BYTES))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = short.select("id").join(known, "id").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
-    sample = short.join(F.broadcast(picked.select("id", "label").distinct()), "id").collect()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") > 0)
+    # Short texts first: of a long one only a stretch is used, which may not be what its label is about.
+    ranked = texts.select("id", (F.octet_length("text") > MAX_TRAINING_BYTES).alias("long")).join(known, "id")
+    picked = [ranked.where(F.col("label") == label).orderBy("long", F.xxhash64("id"), "id").limit(per_class) for label in (0, 1)]
+    chosen = texts.join(F.broadcast(picked[0].union(picked[1]).select("id", "label").distinct()), "id")
+    sample = chosen.select("id", "label", training_cut(F.col("text"), F.col("id"), MAX_TRAINING_BYTES).alias("text")) \
+        .orderBy(F.xxhash64("id"), "id", "text").limit(2 * per_class).collect()
     sample.sort(key=lambda r: (r["id"], r["text"]))
     if len({r["label"] for r in sample}) < 2:
         return None

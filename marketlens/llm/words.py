@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -105,3 +107,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int = 1,
             size += len(t)
         if texts:
             yield batch.slice(at), texts[at:]
+
+
+def training_cut(text: Column, key: Column, max_bytes: int) -> Column:
+    """A text of at most ``max_bytes`` whole; of a longer one, a stretch whose place follows from a hash of ``key``."""
+    size = max_bytes // 4  # characters of at most four bytes
+    start = F.pmod(F.xxhash64(key), F.greatest(F.lit(1), F.length(text) - size)) + 1
+    return F.when(F.octet_length(text) <= max_bytes, text).otherwise(F.substring(text, start.cast("int"), F.lit(size)))

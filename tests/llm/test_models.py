@@ -51,6 +51,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert len(odd) == len(ODD) and all(0 <= r["score"] <= 1 for r in odd)
 
 
+def test_models_also_learn_from_long_texts_alone(spark):
+    long = spark.createDataFrame([(i, " ".join(prose(lang, 50 * i + k) for k in range(50)), lang) for i, lang in enumerate(["aa", "bb"] * 150)],
+                                 "doc_id long, text string, lang string")
+    assert long.where("octet_length(text) <= 6000").isEmpty()
+    model = language_id.fit(long)
+    found = language_id.identify(documents(spark, [(1, prose("aa", 99_000)), (2, prose("bb", 99_001))]), model).collect()
+    assert {r["doc_id"]: r["language"] for r in found} == {1: "aa", 2: "bb"}
+    weights = toxicity.fit(long, long.selectExpr("doc_id", "if(lang = 'aa', 1, 0) AS toxic"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(documents(spark, [(1, prose("aa", 99_000)), (2, prose("bb", 99_001))]), weights).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     rows = [(i, "é" * (i * 97 % 3000)) for i in range(1, 200)] + [(300, "x" * 50_000), (301, None), (302, ""), (302, "")]
     packed = packing.packed_sequences(documents(spark, rows)).collect()

@@ -43,10 +43,32 @@ def test_benchmark_hits_match_brute_force_in_one_block_and_in_many(spark, monkey
         assert {r["doc_id"]: (r["n_words"], sum(s["end"] - s["start"] for s in r["spans"]), r["items"]) for r in found} == expected
     clean = {i for i, (_, n, _) in expected.items() if not n}
     assert {r["doc_id"] for r in decontaminate.drop_contaminated(docs, items).collect()} == clean
-    cut = decontaminate.cut_spans(docs, decontaminate.benchmark_hits(docs, items))
+    cut = decontaminate.cut_spans(docs, items)
     assert all(not brute_force(r["text"])[1] for r in cut.collect())
 
 
+def test_spans_are_cut_from_the_row_that_holds_them(spark):
+    q1 = ITEMS[0][1]
+    docs = documents(spark, [(1, "before " + q1 + " after"), (1, "another text"), (None, q1), (None, "kept"), (1, "before " + q1 + " after")])
+    cut = decontaminate.cut_spans(docs, spark.createDataFrame(ITEMS, "item_id string, text string")).collect()
+    assert sorted((r["doc_id"] or 0, " ".join(r["text"].split())) for r in cut) == [(0, ""), (0, "kept"), (1, "another text"), (1, "before after"), (1, "before after")]
+
+
+def test_licences_belong_to_the_row_that_states_them(spark):
+    mit, story = TEXTS["MIT"], "Once upon a time there was a story."
+    docs = documents(spark, [(1, mit), (1, story), (None, story), (None, mit), (None, None)])
+    found = sorted((r["doc_id"] or 0, r["text_licence"] or "") for r in licence_matches(docs, known_texts(spark)).collect())
+    assert found == [(0, ""), (0, ""), (0, "MIT"), (1, ""), (1, "MIT")]
+
+
+def test_an_article_in_two_parts_keeps_both(spark):
+    part = lambda word: f"<article><h2>{word}</h2><p>{f'The {word} part of the story goes on and on. ' * 6}</p></article>"
+    page = f"<body><nav><a>Home</a></nav><main>{part('first')}<aside>advert</aside>{part('second')}</main><footer>end</footer></body>"
+    text = main_text(page)
+    assert text.startswith("first The first") and "second The second" in text and "advert" not in text and "Home" not in text
+    assert "the end" in main_text("<body>" + "<b><i>x" * 30_000 + "<p>the end</u>" * 3)
+
+
 def test_each_row_gives_a_row_for_any_number_of_blocks(spark, monkeypatch):
     q1, q3 = ITEMS[0][1], ITEMS[2][1]
     docs = documents(spark, [(1, q1), (1, q1), (1, "a b " + q3), (None, q1), (None, words(9, 5) + " " + q3), (None, None), (None, None)])
