@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import accounts, loads
-from marketlens.sources.tables import TABLES, create_tables
+from marketlens.sources.tables import TABLES
 from marketlens.sources.writers import new_table_path
 
 LOADS = {
@@ -50,7 +50,6 @@ def nightly_ingest(spark: SparkSession, path: str, first_day: dt.date | None = N
     default all days). Only those days are restated; snapshots are replaced
     whole. A load that fails ends the run; a rerun changes nothing."""
     tables = tables or new_table_path(spark, "nightly")
-    create_tables(spark, tables)
     reports = []
     for name, load in LOADS.items():
         window = {"start": first_day, "end": last_day} if TABLES[name].day else {}
