@@ -141,3 +141,34 @@ def test_streamed_alerts_equal_the_feed_on_its_days(spark, small):
     days = {r["day"] for r in feed.select("day").distinct().collect()} | {None}
     streamed = [tuple(r) for r in jobs.stream_alerts_at(spark, small).collect() if r["day"] in days]
     assert sorted(map(repr, streamed)) == sorted(repr(tuple(r)) for r in feed.collect())
+
+
+def _batches(checkpoint: str) -> int:
+    return len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()])
+
+
+def test_a_backlog_of_social_files_is_restated_in_one_batch(spark, small, scratch):
+    raw = spark.read.schema(EXTRACT_SCHEMAS["social_ad_daily"]).parquet(f"{small}/social_ad_daily.parquet")
+    raw.repartition(5).write.parquet(f"{scratch}/landing/social_ad_daily.parquet")
+    jobs.restate_social_daily(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt")
+    assert _batches(f"{scratch}/ckpt") == 1
+
+
+def test_a_backlog_refreshes_the_alerts_once(spark, small, scratch, monkeypatch):
+    for name in jobs.DAY_COLUMNS:
+        raw = spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(f"{small}/{name}.parquet")
+        raw.repartition(3).write.parquet(f"{scratch}/landing/{name}.parquet")
+    refreshed = []
+    monkeypatch.setattr(jobs, "refresh_alerts", lambda _spark, _folder, _table, changed: refreshed.append(changed))
+    jobs.stream_alerts(spark, f"{scratch}/landing", small, f"{scratch}/alerts", f"{scratch}/ckpt")
+    assert len(refreshed) == 1 and len(refreshed[0]) == len(set(refreshed[0])) > 300
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 2])
+def test_funnel_is_the_same_in_one_batch_or_several(spark, small, scratch, files_per_batch):
+    raw = spark.read.schema(EXTRACT_SCHEMAS["web_hits"]).parquet(f"{small}/web_hits.parquet")
+    raw.repartitionByRange(4, "event_timestamp").sortWithinPartitions("event_timestamp").write.parquet(f"{scratch}/landing/web_hits.parquet")
+    jobs.stream_funnel(spark, f"{scratch}/landing", f"{scratch}/seen", f"{scratch}/ckpt", files_per_batch=files_per_batch)
+    assert _batches(f"{scratch}/ckpt") == (2 if files_per_batch else 1)
+    rows = spark.read.parquet(f"{scratch}/seen").where("event_name is not null").drop("epoch")
+    assert rows.count() == rows.distinct().count() > 0
