@@ -129,3 +129,16 @@ def test_an_empty_snapshot_keeps_the_old_rows(spark, scratch):
     path = f"{scratch}/snapshot"
     writers.store_whole(_rows(spark, [(D(2025, 1, 1), "a", 1)]), path)
     assert writers.store_whole(_rows(spark, []), path).count() == 1
+
+
+def test_append_new_keeps_one_row_per_key_also_over_split_days(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 10)
+    rows = spark.range(100).selectExpr("DATE'2025-01-02' AS day", "CAST(id % 40 AS string) AS row_key", "id % 40 AS n")
+    assert [writers.append_new(rows, f"{scratch}/events", "day", "row_key") for _ in range(2)] == [40, 0]
+    assert spark.read.parquet(f"{scratch}/events").selectExpr("sum(n)").first()[0] == sum(range(40))
+
+
+def test_append_new_writes_a_new_table_without_staging(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "staged", None)
+    rows = spark.createDataFrame([(D(2025, 1, 2), "a"), (D(2025, 1, 2), "a")], "day date, row_key string")
+    assert writers.append_new(rows, f"{scratch}/events", "day", "row_key") == 1
