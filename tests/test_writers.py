@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.sources import writers
 from marketlens.sources.tables import TABLES, create_tables, read_table, reload_window, store
@@ -138,6 +139,14 @@ def test_append_new_keeps_one_row_per_key_also_over_split_days(spark, scratch, m
     assert spark.read.parquet(f"{scratch}/events").selectExpr("sum(n)").first()[0] == sum(range(40))
 
 
+def test_append_new_gives_every_task_a_bounded_share_of_the_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 100)
+    rows = spark.range(3000).selectExpr("date_add(DATE'2025-01-01', CAST(sqrt(id) / 10 AS int)) AS day", "CAST(id AS string) AS row_key")
+    assert writers.append_new(rows, f"{scratch}/events", "day", "row_key") == 3000
+    by_task = spark.read.parquet(f"{scratch}/events").groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count()
+    assert max(r["count"] for r in by_task.collect()) < 150
+
+
 def test_append_new_writes_a_new_table_without_staging(spark, scratch, monkeypatch):
     monkeypatch.setattr(writers, "staged", None)
     rows = spark.createDataFrame([(D(2025, 1, 2), "a"), (D(2025, 1, 2), "a")], "day date, row_key string")
