web_sessions: shuffle events before looking for repeats

Symptom: web_sessions spilled on large inputs, because each task gathered whole landed rows in memory to find repeats.
Evidence: over 10.5 million events with 6 tasks in 4 GB, the first stage spilled 1007 MB and a task held up to 597 MB.
Fix: only the columns that visits need are shuffled, with a short key of the whole row, by visit and hour; repeats are removed after that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 738 s, shuffle 6.70 -> 2.85 GB, spill 2.87 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 919 -> 570 MB; at 6 GB of input CPU 4306 -> 3341 s, shuffle 40.51 -> 17.24 GB, spill 17.13 -> 0.00 GB, read 3.48 -> 3.48 GB, longest task 73 -> 47 s, peak JVM execution memory of a task 1225 -> 436 MB; with hot keys, at 1 GB of input CPU 904 -> 781 s, shuffle 6.81 -> 3.34 GB, spill 2.81 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 44 -> 35 s, peak JVM execution memory of a task 919 -> 503 MB.

@@ -12,6 +12,7 @@ that needs the same table twice builds one plan fragment for it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,11 +186,39 @@ def days_since_filter(raw: DataFrame, since: dt.date) -> DataFrame:
     )
 
 
-def web_events_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def web_events_split(raw: DataFrame, together: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(events, quarantine). Exact repeats collapse; rows whose day is
     unreadable or more than 3 days away from their timestamp's UTC day are
-    quarantined."""
-    return _split_usable(typed_web_events(raw.distinct()))
+    quarantined. A job that groups events by some columns names them in
+    ``together``, and then only the columns that it uses are shuffled."""
+    if not together:
+        return _split_usable(typed_web_events(raw.distinct()))
+    events, quarantine = _split_usable(typed_web_events(comparable_hits(raw)))
+    return _without_repeats(events, together), _without_repeats(quarantine, together)
+
+
+def _without_repeats(typed: DataFrame, together: Sequence[str]) -> DataFrame:
+    """One of each set of events that share their ``row_key``.
+
+    Rows move before they are compared, so no task holds whole rows. Those of one
+    group and hour meet in a task, where the job can sum them up; a group with a
+    large share of all events is still spread over many tasks. Events of the same
+    microsecond, name and group are told apart by a short hash of their key."""
+    near = [*together, "_hour"]
+    keyed = typed.withColumns({"_hour": F.date_trunc("hour", "event_time"), "_copy": F.xxhash64("row_key")})
+    # The hash comes first, as numbers that seldom tie are the quickest to sort by.
+    return keyed.repartition(*near).dropDuplicates(["_copy", "event_time", "event_name", *near]).select(*typed.columns)
+
+
+def _plain_zero(value: Column) -> Column:
+    return F.when(value == 0, F.lit(0.0)).otherwise(value)
+
+
+def comparable_hits(raw: DataFrame) -> DataFrame:
+    """Equal rows must give equal keys, so -0.0 becomes 0.0 before the key is taken."""
+    return raw.withColumns({
+        "ecommerce": F.col("ecommerce").withField("purchase_revenue", _plain_zero(F.col("ecommerce.purchase_revenue"))),
+        "items": F.transform("items", lambda item: item.withField("price", _plain_zero(item["price"])))})
 
 
 def typed_web_events(raw: DataFrame) -> DataFrame:
@@ -584,21 +613,12 @@ def load_organic_search_at(spark, path: str, tables: str | None = None, start: d
     return store(Tables.at(spark, path).organic(), "organic_search", tables, start, end)
 
 
-def _plain_zero(value: Column) -> Column:
-    return F.when(value == 0, F.lit(0.0)).otherwise(value)
-
-
 def load_web_events_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                        end: dt.date | None = None) -> DataFrame:
     """Adds distinct, usable events to their own days, late ones too, and the
     unusable rows to a table apart. Rows stored before are not added again.
     With ``start`` and ``end``, only events of those days are added."""
-    raw = Tables.at(spark, path).raw("web_hits")
-    # Equal rows must give equal keys, so -0.0 becomes 0.0 before the key is taken.
-    raw = raw.withColumns({
-        "ecommerce": F.col("ecommerce").withField("purchase_revenue", _plain_zero(F.col("ecommerce.purchase_revenue"))),
-        "items": F.transform("items", lambda item: item.withField("price", _plain_zero(item["price"])))})
-    events, quarantine = _split_usable(typed_web_events(raw))
+    events, quarantine = _split_usable(typed_web_events(comparable_hits(Tables.at(spark, path).raw("web_hits"))))
     first, last = [F.lit(d).cast("date") for d in (start, end)]
     events = events.where((F.coalesce(first, "event_day") <= F.col("event_day")) & (F.col("event_day") <= F.coalesce(last, "event_day")))
     table = f"{tables}/web_events" if tables else new_table_path(spark, "web_events")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -91,12 +93,12 @@ def attribution_models(events: DataFrame, days: int = 30) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a landing folder
 
-def _events(spark: SparkSession, path: str) -> DataFrame:
-    return web_events_split(Tables.at(spark, path).raw("web_hits"))[0]
+def _events(spark: SparkSession, path: str, together: Sequence[str] = ()) -> DataFrame:
+    return web_events_split(Tables.at(spark, path).raw("web_hits"), together)[0]
 
 
 def web_sessions_at(spark: SparkSession, path: str) -> DataFrame:
-    return web_sessions(_events(spark, path))
+    return web_sessions(_events(spark, path, together=["user_pseudo_id", "session_id"]))
 
 
 def attribution_models_at(spark: SparkSession, path: str, days: int = 30) -> DataFrame:

@@ -9,7 +9,8 @@ from itertools import combinations
 import pytest
 
 from marketlens.plans.baskets import bought_together
-from marketlens.plans.visits import attribution_models, web_sessions
+from marketlens.plans.visits import attribution_models, web_sessions, web_sessions_at
+from marketlens.sources.schemas import EXTRACT_SCHEMAS
 
 DAY = 86_400_000_000
 EVENTS = ("at long, event_name string, user_pseudo_id string, source string, medium string, page_location string, "
@@ -32,6 +33,30 @@ def test_sessions(spark):
     assert (v["landing_page"], v["purchases"], v["revenue"]) == (None, 0, 0.0)
 
 
+def _landed(spark, folder, changes):
+    """Lands one made-up page view per entry of ``changes``, which replaces some of its columns."""
+    view = {"event_date": "20250301", "event_timestamp": 1740787200000000, "event_name": "page_view", "user_pseudo_id": "u",
+            "items": [("a", None, 0.0, 1)], "event_params": [("ga_session_id", (None, 7))]}
+    schema = spark.createDataFrame([], EXTRACT_SCHEMAS["web_hits"]).schema
+    spark.createDataFrame([tuple((view | c).get(n) for n in schema.names) for c in changes], schema).write.parquet(f"{folder}/web_hits.parquet")
+    return web_sessions_at(spark, folder)
+
+
+def test_only_rows_equal_in_every_column_count_once(spark, scratch):
+    same = [{}, {}, {"items": [("a", None, -0.0, 1)]}]
+    other = [{"items": None}, {"items": []}, {"items": [(None, "a", 0.0, 1)]}, {"ecommerce": (None, None)}, {"traffic_source": ("x", None, None)},
+             {"traffic_source": (None, "x", None)}, {"event_date": "20250302"}, {"event_timestamp": 1740787200000000 + 3_600_000_000}]
+    left_out = [{"event_date": "soon"}, {"event_params": None}, {"event_params": [("ga_session_id", ("7", None))]}]
+    found = _landed(spark, scratch, same + other + other + left_out).collect()
+    assert [(r["user_pseudo_id"], r["session_id"], r["events"]) for r in found] == [("u", 7, 1 + len(other))]
+
+
+def test_no_task_gathers_events_before_they_are_shuffled(spark, scratch):
+    plan = _landed(spark, scratch, [{}])._jdf.queryExecution().executedPlan().toString()
+    first_shuffle = plan.rindex("Exchange hashpartitioning")  # a plan is printed from its end to its scans
+    assert "Aggregate" not in plan[first_shuffle:]
+
+
 def _credited(rows, days):
     touches, sales = defaultdict(list), {}
     for at, name, user, source, medium, _, transaction, revenue, _ in rows:
