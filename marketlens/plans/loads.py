load_organic_search: settle and write search results in one shuffle

Symptom: load_organic_search shuffled every search result twice, once to keep the newest pull and once more to write files by day.
Evidence: over 824 thousand pulled rows in 12 MB of files, 48 MB were shuffled for the first step and 43 MB for the second.
Fix: rows are shuffled once by day, in equal shares per task with large days split, and one sort serves both steps; the event load uses the same function.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 304 -> 288 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 941 -> 866 s, shuffle 5.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.81 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 638 -> 75 MB; with hot keys, at 1 GB of input CPU 271 -> 328 s, shuffle 0.93 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 75 MB.

@@ -29,7 +29,7 @@ from marketlens.functions.urls import site_name, with_utm_columns
 from marketlens.operators.latest import latest_per_key
 from marketlens.sources.extracts import Extracts
 from marketlens.sources.tables import store
-from marketlens.sources.writers import append_new, new_table_path, stored
+from marketlens.sources.writers import append_new, deal_by_day, new_table_path, stored
 
 # ---------------------------------------------------------------- scan windows
 
@@ -423,9 +423,14 @@ def keywords_table(raw: DataFrame) -> DataFrame:
 
 ORGANIC_KEYS = ["site", "query_date", "query", "page", "country", "device"]
 
+# At most about as many pulled rows go to one task of the load, which sorts them.
+ORGANIC_ROWS_PER_TASK = 250_000
 
-def organic_table(raw: DataFrame) -> DataFrame:
-    """Result keys spread into columns, newest pull per result row."""
+
+def organic_table(raw: DataFrame, dealt: bool = False, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Result keys spread into columns, newest pull per result row. With
+    ``dealt``, the rows of the days from ``start`` to ``end`` are shuffled once,
+    by day, and come sorted as their table stores them."""
     k = F.col("keys")
     spread = raw.where(F.size(k) >= 5).select(
         site_name("site_url").alias("site"),
@@ -433,8 +438,14 @@ def organic_table(raw: DataFrame) -> DataFrame:
         k[1].alias("query"), k[2].alias("page"), k[3].alias("country"), k[4].alias("device"),
         "clicks", "impressions", "ctr", "position", "pulled_at",
     )
-    settled = latest_per_key(spread, ORGANIC_KEYS, ["pulled_at"],
-                             ["clicks", "impressions", "ctr", "position"])
+    keys = ORGANIC_KEYS
+    if dealt:
+        first, last = [F.lit(d).cast("date") for d in (start, end)]
+        day = F.col("query_date")
+        window = spread.where((F.coalesce(first, day) <= day) & (day <= F.coalesce(last, day)))
+        spread = deal_by_day(window, "query_date", ORGANIC_KEYS, ORGANIC_ROWS_PER_TASK)
+        keys = ["query_date", *[k for k in ORGANIC_KEYS if k != "query_date"], "_task"]
+    settled = latest_per_key(spread, keys, ["pulled_at"], ["clicks", "impressions", "ctr", "position"])
     return settled.select(
         "query_date", "site", "query", "page", "country", "device",
         F.coalesce(F.col("clicks"), F.lit(0.0)).cast("bigint").alias("clicks"),
@@ -610,7 +621,8 @@ def load_keywords_at(spark, path: str, tables: str | None = None) -> DataFrame:
 def load_organic_search_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,
                            end: dt.date | None = None) -> DataFrame:
     """Settled search results. Each site restates its own days; sites that the extract lacks keep theirs."""
-    return store(Tables.at(spark, path).organic(), "organic_search", tables, start, end)
+    settled = organic_table(Tables.at(spark, path).raw("organic_search_daily"), True, start, end)
+    return store(settled, "organic_search", tables, start, end, dealt=True)
 
 
 def load_web_events_at(spark, path: str, tables: str | None = None, start: dt.date | None = None,

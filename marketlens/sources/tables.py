@@ -112,12 +112,14 @@ def reload_window(name: str, today: dt.date) -> tuple[dt.date, dt.date]:
     return today - dt.timedelta(days=first), today - dt.timedelta(days=last)
 
 
-def store(rows: DataFrame, name: str, folder: str | None, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+def store(rows: DataFrame, name: str, folder: str | None, start: dt.date | None = None, end: dt.date | None = None,
+          dealt: bool = False) -> DataFrame:
     """Write a load's rows to its table below ``folder`` (a new one by default)
     and return the stored table. Daily tables restate the days from ``start`` to
-    ``end``, by default those that the rows span; others are replaced whole."""
+    ``end``, by default those that the rows span; others are replaced whole.
+    ``dealt``: the rows come from ``writers.deal_by_day``."""
     spec = TABLES[name]
     path = f"{folder}/{name}" if folder else new_table_path(rows.sparkSession, name)
     if spec.day is None:
         return store_whole(rows, path, spec.cluster_by)
-    return store_days(rows, path, spec.day, start, end, spec.per, spec.cluster_by)
+    return store_days(rows, path, spec.day, start, end, spec.per, spec.cluster_by, dealt)

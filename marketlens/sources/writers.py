@@ -94,8 +94,8 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite",
-           dynamic: bool = False, cluster_by: Sequence[str] = ()) -> None:
-    if partition_by:
+           dynamic: bool = False, cluster_by: Sequence[str] = (), dealt: bool = False) -> None:
+    if partition_by and not dealt:
         # Few files per partition; adaptive execution splits the large ones.
         rows = rows.hint("rebalance", *[F.col(c) for c in partition_by])
     if cluster_by:
@@ -167,28 +167,37 @@ def replace_days(rows: DataFrame, path: str, date_col: str, in_window: Column,
     replace_partitions(rows, path, date_col, held, cluster_by)
 
 
+def deal_by_day(rows: DataFrame, date_col: str, key: Sequence[str], rows_per_task: int) -> DataFrame:
+    """``rows`` in a single shuffle that serves both a grouping by day and
+    ``key`` and a write by day, with their task's number in ``_task``.
+
+    The tasks get equal shares of the rows in the order of their days: small
+    days share a task, and a large day is split by key over several. Grouping by
+    the day, the key and ``_task`` needs no further shuffle."""
+    spark = rows.sparkSession
+    days = sorted(rows.groupBy(date_col).count().collect(), key=lambda r: (r[0] is not None, r[0]))  # a row per day
+    before = [0, *accumulate(n for _, n in days)]
+    total = before[-1]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_task))
+    sizes = spark.createDataFrame([(day, n, b) for (day, n), b in zip(days, before)],
+                                  StructType().add("_day", rows.schema[date_col].dataType).add("_rows", "long").add("_before", "long"))
+    # A row's place among all rows, with copies at the same place.
+    place = F.col("_before") + F.pmod(F.hash(*key), F.col("_rows"))
+    return rows.join(F.broadcast(sizes), F.col(date_col).eqNullSafe(F.col("_day"))) \
+        .withColumn("_task", F.floor(place * tasks / max(total, 1)).cast("int")) \
+        .select(*rows.columns, "_task").repartitionById(tasks, "_task")
+
+
 def append_new(df: DataFrame, path: str, date_col: str, key: str) -> int:
     """Append the rows whose ``key`` their day does not hold yet, one per key:
     rows of a day that share it are copies.
 
     One shuffle brings copies together and lays out the files per day, and the
-    sort behind it serves both the removal of copies and the write. The tasks
-    get equal shares of the rows in the order of their days: small days share a
-    task, and a large day is split by key over several."""
+    sort behind it serves both the removal of copies and the write."""
     spark = df.sparkSession
 
     def write(rows: DataFrame) -> None:
-        days = sorted(rows.groupBy(date_col).count().collect(), key=lambda r: (r[0] is not None, r[0]))  # a row per day
-        before = [0, *accumulate(n for _, n in days)]
-        total = before[-1]
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_FILE))
-        sizes = spark.createDataFrame([(day, n, b) for (day, n), b in zip(days, before)],
-                                      StructType().add("_day", df.schema[date_col].dataType).add("_rows", "long").add("_before", "long"))
-        # A row's place among all rows, with copies at the same place.
-        place = F.col("_before") + F.pmod(F.hash(key), F.col("_rows"))
-        spread = rows.join(F.broadcast(sizes), F.col(date_col).eqNullSafe(F.col("_day"))) \
-            .withColumn("_task", F.floor(place * tasks / max(total, 1)).cast("int"))
-        once = spread.repartitionById(tasks, "_task").dropDuplicates([date_col, "_task", key]).select(*df.columns)
+        once = deal_by_day(rows, date_col, [key], ROWS_PER_FILE).dropDuplicates([date_col, "_task", key]).select(*df.columns)
         # The keys are hex digits, which zstd stores in half the space.
         once.write.mode("append").option("compression", "zstd").partitionBy(date_col).parquet(path)
 
@@ -210,19 +219,21 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def store_days(df: DataFrame, path: str, date_col: str, start: dt.date | None = None,
-               end: dt.date | None = None, per: str | None = None, cluster_by: Sequence[str] = ()) -> DataFrame:
+               end: dt.date | None = None, per: str | None = None, cluster_by: Sequence[str] = (),
+               dealt: bool = False) -> DataFrame:
     """Restate the days from ``start`` to ``end`` (default: the days that ``df``
     spans) and return the stored table with the columns of ``df``.
 
     With ``per``, each value of that column found in ``df`` restates its own
     days only, and the rows of all other values stay. An empty ``df`` changes
-    nothing."""
+    nothing. Rows that come from ``deal_by_day`` (``dealt``) enter a new table
+    without another shuffle."""
     spark = df.sparkSession
     first, last = [F.lit(d).cast("date") for d in (start, end)]
     day = F.col(date_col)
     df = df.where((F.coalesce(first, day) <= day) & (day <= F.coalesce(last, day)))
     if not table_exists(spark, path):
-        _write(df, path, [date_col], cluster_by=cluster_by)
+        _write(df, path, [date_col], cluster_by=cluster_by, dealt=dealt)
         return stored(spark, path, df)
     with staged(df) as rows:
         spans = rows.groupBy(*([per] if per else [])).agg(
