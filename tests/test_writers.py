@@ -147,6 +147,16 @@ def test_append_new_gives_every_task_a_bounded_share_of_the_rows(spark, scratch,
     assert max(r["count"] for r in by_task.collect()) < 150
 
 
+def test_append_new_shuffles_digests_as_bytes_and_stores_them_as_they_were(spark, scratch, monkeypatch):
+    shuffled, deal = [], writers.deal_by_day
+    monkeypatch.setattr(writers, "deal_by_day", lambda rows, *a: shuffled.append(dict(rows.dtypes)["row_key"]) or deal(rows, *a))
+    rows = spark.range(60).selectExpr("DATE'2025-01-02' AS day", "md5(CAST(id % 40 AS string)) AS row_key")
+    more = rows.unionByName(spark.sql("SELECT DATE'2025-01-02' AS day, md5('new') AS row_key"))
+    assert [writers.append_new(r, f"{scratch}/events", "day", "row_key", hex_key=True) for r in (rows, rows, more)] == [40, 0, 1]
+    assert set(shuffled) == {"binary"}
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/events").select("row_key").collect()} == {tuple(r) for r in more.select("row_key").collect()}
+
+
 def test_append_new_writes_a_new_table_without_staging(spark, scratch, monkeypatch):
     monkeypatch.setattr(writers, "staged", None)
     rows = spark.createDataFrame([(D(2025, 1, 2), "a"), (D(2025, 1, 2), "a")], "day date, row_key string")
